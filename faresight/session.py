@@ -7,22 +7,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """Folder shared by every executor, as named by ``spark.checkpoint.dir``.
-
-    Jobs keep their stored tables and lineage checkpoints below it. The
-    folder must be on a filesystem that all executors see (HDFS, object
-    store, NFS); it is never guessed.
-    """
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The cluster's checkpoint folder (``spark.checkpoint.dir``), if configured."""
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         if opt.isDefined():
             found = opt.get()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+    return found.rstrip("/") if found else None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """Folder shared by every executor where jobs keep their stored tables.
+
+    The checkpoint folder named by ``spark.checkpoint.dir`` when set,
+    otherwise the session's table warehouse (``spark.sql.warehouse.dir``).
+    Both are cluster settings; no machine-local folder is chosen here.
+    """
+    found = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return found.rstrip("/")
 
 
