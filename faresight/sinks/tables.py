@@ -17,6 +17,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faresight.functions.expressions import ntz_literal
 from faresight.session import path_exists, remove_own_path
@@ -86,7 +87,10 @@ def _swap_partitions(
     if sort_within:
         data = data.sortWithinPartitions(partition_col, *sort_within)
     data.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    layout = [f for f in combined.schema.fields if f.name != partition_col] + [
+        f for f in combined.schema.fields if f.name == partition_col
+    ]
+    staged = spark.read.schema(T.StructType(layout)).parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -188,8 +192,10 @@ def upsert(
             data = data.sortWithinPartitions(partition_col, *sort_within)
         data.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.parquet(path)
-    old = spark.read.option("mergeSchema", "true").parquet(path)
     affected = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not affected:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    old = spark.read.option("mergeSchema", "true").parquet(path)
     scoped = old.where(F.col(partition_col).isin([a for a in affected if a is not None]))
     if None in affected:
         scoped = old.where(
