@@ -1,7 +1,7 @@
 """Analytical reports over the raw feeds, the trip fact and the monthly mart.
 
 Each function takes a session and the folder of the raw tables plus its
-parameters, and returns a DataFrame. Reference SQL (DuckDB dialect) for
+parameters, and returns a DataFrame. DuckDB SQL stating the expected result of
 each report follows its function and is used by the tests.
 """
 

@@ -13,7 +13,8 @@ from faresight.plans import star_schema as ss
 from faresight.quality import checks as qc
 from faresight.session import job_dir
 from faresight.sinks.tables import publish_view, replace_table
-from faresight.sources.tables import read_table
+from faresight.sinks.materialized import materialized
+from faresight.sources.tables import read_table, table_path
 
 
 def staged_yellow(spark: SparkSession, base: str) -> DataFrame:
@@ -40,13 +41,26 @@ def zones_dim(spark: SparkSession, base: str) -> DataFrame:
     return ss.zone_dimension(read_table(spark, base, "taxi_zones"))
 
 
-def fact(spark: SparkSession, base: str) -> DataFrame:
-    """The trip fact as a plan (not stored), checked against its contract."""
+def built_fact(spark: SparkSession, base: str) -> DataFrame:
+    """The trip fact as a plan from the raw feeds, checked against its contract."""
     return qc.enforce_contract(ss.trip_fact(cleaned_trips(spark, base), zones_dim(spark, base)), ss.FACT_SCHEMA)
 
 
+FACT_INPUTS = ("yellow_tripdata", "green_tripdata", "payment_type_lookup", "taxi_zones")
+
+
+def fact(spark: SparkSession, base: str) -> DataFrame:
+    """The trip fact for reports: stored once per state of the raw feeds, then read."""
+    inputs = [table_path(base, t) for t in FACT_INPUTS]
+    return materialized(spark, "fct_trips", inputs, lambda: built_fact(spark, base)).select(*ss.FACT_SCHEMA.fieldNames())
+
+
 def mart(spark: SparkSession, base: str) -> DataFrame:
-    return ss.monthly_zone_revenue(fact(spark, base))
+    """The monthly mart for reports, stored once per state of the raw feeds."""
+    inputs = [table_path(base, t) for t in FACT_INPUTS]
+    return materialized(
+        spark, "fct_monthly_zone_revenue", inputs, lambda: ss.monthly_zone_revenue(fact(spark, base))
+    ).select(*ss.MART_COLUMNS)
 
 
 def stage_yellow_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +138,7 @@ def trip_fact_build(spark: SparkSession, base: str) -> DataFrame:
     The check report is stored beside the fact (``fct_trips_checks``).
     """
     root = job_dir(spark, "trip_fact_build")
-    stored = replace_table(fact(spark, base), f"{root}/fct_trips")
+    stored = replace_table(built_fact(spark, base), f"{root}/fct_trips")
     replace_table(qc.run_checks(fact_checks(stored, zones_dim(spark, base))), f"{root}/fct_trips_checks")
     return stored
 
@@ -167,12 +181,14 @@ def mart_checks(mart_df: DataFrame) -> list[qc.Check]:
 
 def monthly_zone_revenue(spark: SparkSession, base: str) -> DataFrame:
     """The monthly revenue mart, stored; fails when its grain repeats or a key is NULL."""
-    stored = replace_table(mart(spark, base), f"{job_dir(spark, 'monthly_zone_revenue')}/fct_monthly_zone_revenue")
+    stored = replace_table(
+        ss.monthly_zone_revenue(built_fact(spark, base)), f"{job_dir(spark, 'monthly_zone_revenue')}/fct_monthly_zone_revenue"
+    )
     qc.raise_on_failures(qc.run_checks(mart_checks(stored)[:4]))
     return stored
 
 
-# Reference SQL (DuckDB dialect) for the star-schema chain, over views named
+# DuckDB SQL stating the expected result of the star-schema chain, over views named
 # like the raw tables. Used by the tests to check the jobs above.
 _DEC = "DECIMAL(18,3)"
 _AMOUNT_LIST = ", ".join(f"CAST({a} AS {_DEC}) AS {a}" for a in ss.AMOUNTS)

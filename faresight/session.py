@@ -51,3 +51,21 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+# Settings for large clusters: many shuffle partitions that adaptive
+# execution coalesces to ~256 MB each, skewed partitions split at run time,
+# 256 MB input splits, and a RocksDB state store for streaming state.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}

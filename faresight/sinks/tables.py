@@ -83,9 +83,10 @@ def _swap_partitions(
 ) -> None:
     """Replace the ``affected`` partitions of ``path`` by ``combined``."""
     staging = _staging_path(path)
-    data = combined.repartition(partition_col)
-    if sort_within:
-        data = data.sortWithinPartitions(partition_col, *sort_within)
+    # Range partitioning on (partition value, a finer column) spreads a date
+    # that holds many rows over several tasks and files.
+    finer = list(sort_within) or [c for c in combined.columns if c != partition_col][:1]
+    data = combined.repartitionByRange(partition_col, *finer).sortWithinPartitions(partition_col, *finer)
     data.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     layout = [f for f in combined.schema.fields if f.name != partition_col] + [
         f for f in combined.schema.fields if f.name == partition_col
@@ -139,10 +140,12 @@ def rewrite_window(
     spark = new_rows.sparkSession
     lo, hi = ntz_literal(start), ntz_literal(end)
     in_window = (F.col(ts_col) >= lo) & (F.col(ts_col) < hi)
-    outside = new_rows.where(~in_window | F.col(ts_col).isNull()).limit(1).count()
-    if outside:
-        raise ValueError(f"new rows fall outside the window [{start}, {end})")
-    batch = new_rows.withColumn(partition_col, F.to_date(F.col(ts_col)))
+    # Checked while the rows are written, so the batch is computed only once.
+    guarded = F.when(
+        ~in_window | F.col(ts_col).isNull(),
+        F.raise_error(F.lit(f"new rows fall outside the window [{start}, {end})")),
+    ).otherwise(F.col(ts_col))
+    batch = new_rows.withColumn(ts_col, guarded).withColumn(partition_col, F.to_date(F.col(ts_col)))
     if not path_exists(spark, path):
         return replace_table(batch, path, [partition_col])
     dates = window_dates(start, end)
@@ -161,9 +164,11 @@ def rewrite_dates(
 ) -> DataFrame:
     """Replace all rows of the given dates (the table is partitioned by ``date_col``)."""
     spark = new_rows.sparkSession
-    bad = new_rows.where(~F.col(date_col).isin(list(dates)) | F.col(date_col).isNull()).limit(1).count()
-    if bad:
-        raise ValueError("new rows fall outside the dates being replaced")
+    guarded = F.when(
+        ~F.col(date_col).isin(list(dates)) | F.col(date_col).isNull(),
+        F.raise_error(F.lit("new rows fall outside the dates being replaced")),
+    ).otherwise(F.col(date_col))
+    new_rows = new_rows.withColumn(date_col, guarded)
     if not path_exists(spark, path):
         return replace_table(new_rows, path, [date_col])
     old = spark.read.parquet(path)
@@ -187,9 +192,8 @@ def upsert(
     """
     spark = batch.sparkSession
     if not path_exists(spark, path):
-        data = batch.repartition(partition_col)
-        if sort_within:
-            data = data.sortWithinPartitions(partition_col, *sort_within)
+        finer = list(sort_within) or list(keys)[:1]
+        data = batch.repartitionByRange(partition_col, *finer).sortWithinPartitions(partition_col, *finer)
         data.write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.parquet(path)
     affected = [r[0] for r in batch.select(partition_col).distinct().collect()]

@@ -20,7 +20,7 @@ from tests.compare import assert_same
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, sf001, duck, job, sql):
+def test_matches_duckdb_sql(spark, sf001, duck, job, sql):
     assert_same(job(spark, sf001), duck, sql)
 
 

@@ -42,7 +42,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf001, duck, job, sql):
+def test_report_matches_duckdb_sql(spark, sf001, duck, job, sql):
     assert_same(job(spark, sf001), duck, sql)
 
 
