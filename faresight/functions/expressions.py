@@ -31,19 +31,22 @@ def _col(c: str | Column) -> Column:
 def strict_cast(c: str | Column, data_type: T.DataType, what: str = "value") -> Column:
     """Cast that fails the job on any value that does not convert.
 
-    Independent of ``spark.sql.ansi.enabled``: a non-NULL input whose
-    ``try_cast`` is NULL raises an error naming ``what``. Doubles going to
-    integers must be whole numbers.
+    Independent of ``spark.sql.ansi.enabled``: a non-NULL input that does
+    not convert raises an error naming ``what``. Integer targets accept
+    whole numbers in any form (``7``, ``7.0``, ``'7.0'``) and reject
+    fractions, NaN and values out of range.
     """
     src = _col(c)
-    converted = src.try_cast(data_type)
-    bad = src.isNotNull() & converted.isNull()
     if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         as_double = src.try_cast("double")
-        bad = bad | (
-            as_double.isNotNull()
-            & (F.isnan(as_double) | (as_double != F.floor(as_double)))
+        whole = as_double.isNotNull() & ~F.isnan(as_double) & (as_double == F.floor(as_double))
+        converted = F.coalesce(
+            F.when(as_double.isNull() | whole, src.try_cast(data_type)),
+            F.when(whole, as_double.try_cast(data_type)),
         )
+    else:
+        converted = src.try_cast(data_type)
+    bad = src.isNotNull() & converted.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot cast {what}: "), src.cast("string")))).otherwise(
         converted
     )

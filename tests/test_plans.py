@@ -29,7 +29,8 @@ def test_bare_count_reads_no_data_column(spark, sf001):
 
 def test_time_filter_is_pushed_to_the_scan(spark, sf001):
     plan = plan_of(rp.short_trip_count(spark, sf001))
-    assert "PushedFilters: [IsNotNull(lpep_pickup_datetime), IsNotNull(trip_distance), GreaterThanOrEqual(lpep_pickup_datetime" in plan
+    pushed = plan.split("PushedFilters: [")[1]
+    assert pushed.startswith("IsNotNull(lpep_pickup_datetime), IsNotNull(trip_distance), GreaterThanOrEqual(lpep_pick")
 
 
 def test_lookups_are_broadcast_and_no_python_runs(spark, sf001):
