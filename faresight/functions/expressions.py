@@ -28,16 +28,40 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_cast(c: str | Column, data_type: T.DataType, what: str = "value") -> Column:
+_INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
+_INTEGRAL_NAMES = ("tinyint", "smallint", "int", "bigint")
+_INT_RANGE = {
+    T.ByteType: (-(2**7), 2**7 - 1),
+    T.ShortType: (-(2**15), 2**15 - 1),
+    T.IntegerType: (-(2**31), 2**31 - 1),
+    T.LongType: (-(2**63), 2**63 - 1),
+}
+
+
+def _fail(src: Column, what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"cannot cast {what}: "), src.cast("string")))
+
+
+def strict_cast(
+    c: str | Column, data_type: T.DataType, what: str = "value", source_type: str | None = None
+) -> Column:
     """Cast that fails the job on any value that does not convert.
 
     Independent of ``spark.sql.ansi.enabled``: a non-NULL input that does
     not convert raises an error naming ``what``. Integer targets accept
     whole numbers in any form (``7``, ``7.0``, ``'7.0'``) and reject
-    fractions, NaN and values out of range.
+    fractions, NaN and values out of range. ``source_type`` (the input's
+    simple type name) selects a cheaper check where the input type allows:
+    a range test for integers, a magnitude test for doubles to decimals.
     """
     src = _col(c)
-    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+    if isinstance(data_type, _INTEGRAL) and source_type in _INTEGRAL_NAMES:
+        lo, hi = _INT_RANGE[type(data_type)]
+        return F.when(src.isNull() | src.between(lo, hi), src.cast(data_type)).otherwise(_fail(src, what))
+    if isinstance(data_type, T.DecimalType) and source_type in ("double", "float", *_INTEGRAL_NAMES):
+        limit = 10.0 ** (data_type.precision - data_type.scale)
+        return F.when(src.isNull() | (F.abs(src) < limit), src.cast(data_type)).otherwise(_fail(src, what))
+    if isinstance(data_type, _INTEGRAL):
         as_double = src.try_cast("double")
         whole = as_double.isNotNull() & ~F.isnan(as_double) & (as_double == F.floor(as_double))
         converted = F.coalesce(
@@ -46,19 +70,20 @@ def strict_cast(c: str | Column, data_type: T.DataType, what: str = "value") ->
         )
     else:
         converted = src.try_cast(data_type)
-    bad = src.isNotNull() & converted.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot cast {what}: "), src.cast("string")))).otherwise(
-        converted
-    )
+    return F.when(src.isNotNull() & converted.isNull(), _fail(src, what)).otherwise(converted)
 
 
-def safe_int(c: str | Column) -> Column:
+def safe_int(c: str | Column, source_type: str | None = None) -> Column:
     """Code cast that turns anything but a whole number in int range into NULL.
 
     Accepts integers, whole doubles and whole-number text such as ``'1.0'``;
     fractional values, NaN, infinities and non-numeric text become NULL.
+    For integer inputs (``source_type``) only the range is checked.
     """
-    as_double = _col(c).try_cast("double")
+    src = _col(c)
+    if source_type in _INTEGRAL_NAMES:
+        return F.when(src.between(_INT_MIN, _INT_MAX), src.cast("int"))
+    as_double = src.try_cast("double")
     ok = (
         as_double.isNotNull()
         & ~F.isnan(as_double)

@@ -1,17 +1,18 @@
 """Keep one row per key, chosen by an explicit total order.
 
-Implemented as an aggregation (``min`` over a struct of sort keys and row
-values) rather than a window: the aggregate is computed partially on the
-map side, so a key holding a large share of the rows is reduced to one row
-per input partition before any shuffle. The result is independent of input
-order and partitioning because the order is total over all columns.
+Written as ``row_number() over (partition by key order by ...) = 1``. Spark
+plans this with a partial ``WindowGroupLimit`` on the map side: each task
+keeps at most one row per key before the shuffle, so a key holding a large
+share of the rows reaches the exchange as one row per task rather than as
+all of its rows. The order is total over all columns, so the survivor does
+not depend on input order or partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,21 +32,9 @@ def keep_first(
     if tie_break is None:
         used = set(keys) | {c for c, _ in order}
         tie_break = [c for c in df.columns if c not in used]
-    sort_fields: list[Column] = []
-    for i, (c, direction) in enumerate(list(order) + [(t, "asc") for t in tie_break]):
-        col = F.col(c)
-        sort_fields.append(col.isNull().alias(f"n{i}"))
-        if direction == "desc":
-            # Negating is exact for numbers; timestamps sort by their epoch offset.
-            dtype = dict(df.dtypes)[c]
-            if dtype.startswith("timestamp"):
-                col = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
-            elif dtype in ("string",):
-                raise ValueError("descending order on text is not supported")
-            else:
-                col = -col
-        sort_fields.append(col.alias(f"v{i}"))
-    payload = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(*sort_fields, F.struct(*[F.col(c) for c in payload]).alias("row"))).alias("__best")
-    agg = df.groupBy(*keys).agg(best)
-    return agg.select(*keys, *[F.col(f"__best.row.{c}").alias(c) for c in payload]).select(*df.columns)
+    sort = [
+        F.col(c).desc_nulls_last() if direction == "desc" else F.col(c).asc_nulls_last()
+        for c, direction in list(order) + [(t, "asc") for t in tie_break]
+    ]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")

@@ -72,27 +72,39 @@ def _column_of(df: DataFrame):
     return column
 
 
+def _strict_of(df: DataFrame):
+    """Strict cast of a named column of ``df``, specialised to its input type."""
+    types = dict(df.dtypes)
+
+    def cast(name: str, data_type: T.DataType, what: str):
+        actual = _resolve(df, name)
+        return strict_cast(F.col(actual), data_type, what, types[actual])
+
+    return cast
+
+
 def stage_yellow(raw: DataFrame, dev_sample: bool = False) -> DataFrame:
     """17 typed columns from the yellow feed; rows without a vendor are dropped.
 
     Every cast is strict: a value that does not convert fails the job.
     """
     c = _column_of(raw)
+    sc = _strict_of(raw)
     staged = raw.where(c("VendorID").isNotNull())
     staged = _dev_sample(staged, _resolve(raw, "tpep_pickup_datetime"), dev_sample)
     i = T.IntegerType()
     return staged.select(
-        strict_cast(c("VendorID"), i, "vendor_id").alias("vendor_id"),
-        strict_cast(c("RatecodeID"), i, "rate_code_id").alias("rate_code_id"),
-        strict_cast(c("PULocationID"), i, "pickup_location_id").alias("pickup_location_id"),
-        strict_cast(c("DOLocationID"), i, "dropoff_location_id").alias("dropoff_location_id"),
+        sc("VendorID", i, "vendor_id").alias("vendor_id"),
+        sc("RatecodeID", i, "rate_code_id").alias("rate_code_id"),
+        sc("PULocationID", i, "pickup_location_id").alias("pickup_location_id"),
+        sc("DOLocationID", i, "dropoff_location_id").alias("dropoff_location_id"),
         c("tpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
         c("tpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         c("store_and_fwd_flag").cast("string").alias("store_and_fwd_flag"),
-        strict_cast(c("passenger_count"), i, "passenger_count").alias("passenger_count"),
-        strict_cast(c("trip_distance"), DEC, "trip_distance").alias("trip_distance"),
-        *[strict_cast(c(a), DEC, a).alias(a) for a in AMOUNTS],
-        strict_cast(c("payment_type"), i, "payment_type").alias("payment_type"),
+        sc("passenger_count", i, "passenger_count").alias("passenger_count"),
+        sc("trip_distance", DEC, "trip_distance").alias("trip_distance"),
+        *[sc(a, DEC, a).alias(a) for a in AMOUNTS],
+        sc("payment_type", i, "payment_type").alias("payment_type"),
     )
 
 
@@ -103,22 +115,24 @@ def stage_green(raw: DataFrame, dev_sample: bool = False) -> DataFrame:
     failing); the other casts are strict.
     """
     c = _column_of(raw)
+    sc = _strict_of(raw)
+    types = {k.lower(): v for k, v in raw.dtypes}
     staged = raw.where(c("VendorID").isNotNull())
     staged = _dev_sample(staged, _resolve(raw, "lpep_pickup_datetime"), dev_sample)
     i = T.IntegerType()
     return staged.select(
-        strict_cast(c("VendorID"), i, "vendor_id").alias("vendor_id"),
-        safe_int(c("RatecodeID")).alias("rate_code_id"),
-        strict_cast(c("PULocationID"), i, "pickup_location_id").alias("pickup_location_id"),
-        strict_cast(c("DOLocationID"), i, "dropoff_location_id").alias("dropoff_location_id"),
+        sc("VendorID", i, "vendor_id").alias("vendor_id"),
+        safe_int(c("RatecodeID"), types["ratecodeid"]).alias("rate_code_id"),
+        sc("PULocationID", i, "pickup_location_id").alias("pickup_location_id"),
+        sc("DOLocationID", i, "dropoff_location_id").alias("dropoff_location_id"),
         c("lpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
         c("lpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         c("store_and_fwd_flag").cast("string").alias("store_and_fwd_flag"),
-        strict_cast(c("passenger_count"), i, "passenger_count").alias("passenger_count"),
-        strict_cast(c("trip_distance"), DEC, "trip_distance").alias("trip_distance"),
-        safe_int(c("trip_type")).alias("trip_type"),
-        *[strict_cast(c(a), DEC, a).alias(a) for a in AMOUNTS],
-        safe_int(c("payment_type")).alias("payment_type"),
+        sc("passenger_count", i, "passenger_count").alias("passenger_count"),
+        sc("trip_distance", DEC, "trip_distance").alias("trip_distance"),
+        safe_int(c("trip_type"), types["trip_type"]).alias("trip_type"),
+        *[sc(a, DEC, a).alias(a) for a in AMOUNTS],
+        safe_int(c("payment_type"), types["payment_type"]).alias("payment_type"),
     )
 
 
@@ -130,8 +144,8 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
     c = _column_of(raw)
     return raw.where(c("dispatching_base_num").isNotNull()).select(
         c("dispatching_base_num").alias("dispatching_base_num"),
-        strict_cast(c("PUlocationID"), T.IntegerType(), "pickup_location_id").alias("pickup_location_id"),
-        strict_cast(c("DOlocationID"), T.IntegerType(), "dropoff_location_id").alias("dropoff_location_id"),
+        _strict_of(raw)("PUlocationID", T.IntegerType(), "pickup_location_id").alias("pickup_location_id"),
+        _strict_of(raw)("DOlocationID", T.IntegerType(), "dropoff_location_id").alias("dropoff_location_id"),
         c("pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
         c("dropOff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         c("SR_Flag").alias("sr_flag"),

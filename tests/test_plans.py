@@ -42,8 +42,9 @@ def test_lookups_are_broadcast_and_no_python_runs(spark, sf001):
 
 def test_dedup_reduces_rows_before_the_shuffle(spark, sf001):
     plan = sj.cleaned_trips(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    # partial aggregate (map side) feeds the exchange on the trip key
-    assert "partial_min" in plan
+    # a group limit runs on the map side, before the exchange on the trip key
+    below_exchange = plan.split("Exchange hashpartitioning(vendor_id")[1]
+    assert "WindowGroupLimit" in below_exchange
 
 
 def test_windowed_staging_prunes_to_its_columns(spark, sf001):
