@@ -16,14 +16,40 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Outcomes of size checks, by (plan hash, bound, input files with size and time).
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return (df.semanticHash(), max_rows, tuple(stats))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The check counts at most ``max_rows + 1`` rows, so it is cheap for a
-    small table and bounded for a large one.
+    small table and bounded for a large one. Its outcome is remembered for
+    the same plan over the same input files (same sizes and times), so a
+    lookup read by many jobs is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = _check_key(df, max_rows)
+    small = _CHECKED.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def left_lookup(df: DataFrame, dim: DataFrame, left_key: Column, dim_key: str, take: Mapping[str, str]) -> DataFrame:

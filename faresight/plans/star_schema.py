@@ -55,9 +55,9 @@ def _dev_sample(df: DataFrame, ts: str, enabled: bool, window=DEV_SAMPLE) -> Dat
     return df.where((F.col(ts) >= ntz_literal(lo)) & (F.col(ts) < ntz_literal(hi)))
 
 
-def _resolve(df: DataFrame, name: str) -> str:
-    """The frame's column whose name equals ``name`` ignoring case."""
-    for c in df.columns:
+def _resolve(df: DataFrame | list[str], name: str) -> str:
+    """The column whose name equals ``name`` ignoring case."""
+    for c in df if isinstance(df, list) else df.columns:
         if c.lower() == name.lower():
             return c
     raise KeyError(name)
@@ -65,9 +65,10 @@ def _resolve(df: DataFrame, name: str) -> str:
 
 def _column_of(df: DataFrame):
     """Column lookup for ``df`` that ignores the case of names."""
+    names = df.columns
 
     def column(name: str):
-        return F.col(_resolve(df, name))
+        return F.col(_resolve(names, name))
 
     return column
 
@@ -75,9 +76,10 @@ def _column_of(df: DataFrame):
 def _strict_of(df: DataFrame):
     """Strict cast of a named column of ``df``, specialised to its input type."""
     types = dict(df.dtypes)
+    names = list(types)
 
     def cast(name: str, data_type: T.DataType, what: str):
-        actual = _resolve(df, name)
+        actual = _resolve(names, name)
         return strict_cast(F.col(actual), data_type, what, types[actual])
 
     return cast
