@@ -93,7 +93,7 @@ def zone_dimension(spark: SparkSession, base: str) -> DataFrame:
     report = qc.run_checks(
         [
             qc.Check("dim_zones", "unique", "location_id", qc.unique(stored, "location_id")),
-            qc.Check("dim_zones", "not_null", "location_id", qc.not_null(stored, "location_id")),
+            qc.NullCounts("dim_zones", stored, ("location_id",)),
         ]
     )
     qc.raise_on_failures(report)
@@ -104,10 +104,7 @@ def fact_checks(fact_df: DataFrame, zones: DataFrame) -> list[qc.Check]:
     """The fact's declared checks."""
     return [
         qc.Check("fct_trips", "unique", "trip_id", qc.unique(fact_df, "trip_id")),
-        *[
-            qc.Check("fct_trips", "not_null", c, qc.not_null(fact_df, c))
-            for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")
-        ],
+        qc.NullCounts("fct_trips", fact_df, ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")),
         qc.Check(
             "fct_trips",
             "accepted_values",
@@ -165,10 +162,11 @@ def mart_checks(mart_df: DataFrame) -> list[qc.Check]:
             "pickup_zone,revenue_month,service_type",
             qc.unique(mart_df, ["pickup_zone", "revenue_month", "service_type"]),
         ),
-        *[
-            qc.Check("fct_monthly_zone_revenue", "not_null", c, qc.not_null(mart_df, c))
-            for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips")
-        ],
+        qc.NullCounts(
+            "fct_monthly_zone_revenue",
+            mart_df,
+            ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"),
+        ),
         qc.Check(
             "fct_monthly_zone_revenue",
             "accepted_values",
@@ -184,7 +182,7 @@ def monthly_zone_revenue(spark: SparkSession, base: str) -> DataFrame:
     stored = replace_table(
         ss.monthly_zone_revenue(built_fact(spark, base)), f"{job_dir(spark, 'monthly_zone_revenue')}/fct_monthly_zone_revenue"
     )
-    qc.raise_on_failures(qc.run_checks(mart_checks(stored)[:4]))
+    qc.raise_on_failures(qc.run_checks(mart_checks(stored)[:2]))
     return stored
 
 

@@ -163,8 +163,33 @@ class Check:
         )
 
 
-def run_checks(checks: Sequence[Check]) -> DataFrame:
-    """One report row per check: failures and ``pass`` / ``fail`` / ``warn``."""
+@dataclass
+class NullCounts:
+    """Not-NULL checks of several columns of one table, counted in one scan."""
+
+    table_name: str
+    frame: DataFrame
+    columns: Sequence[str]
+    severity: str = "error"
+
+    def count_frame(self) -> DataFrame:
+        counts = self.frame.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(self.columns)])
+        pairs = ", ".join(f"'{c}', c{i}" for i, c in enumerate(self.columns))
+        return counts.selectExpr(f"stack({len(self.columns)}, {pairs}) AS (column_name, failures)").select(
+            F.lit(self.table_name).alias("table_name"),
+            F.lit("not_null").alias("check"),
+            F.col("column_name").cast("string"),
+            F.col("failures").cast("bigint"),
+            F.lit(self.severity).alias("severity"),
+        )
+
+
+def run_checks(checks: Sequence[Check | NullCounts]) -> DataFrame:
+    """One report row per check: failures and ``pass`` / ``fail`` / ``warn``.
+
+    All checks are evaluated by one Spark job; not-NULL checks of a table
+    given as :class:`NullCounts` share a single scan of it.
+    """
     frames = [c.count_frame() for c in checks]
     out = frames[0]
     for f in frames[1:]:
