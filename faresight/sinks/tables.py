@@ -73,7 +73,7 @@ def _staging_path(path: str) -> str:
     return f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
 
 
-def _swap_partitions(
+def replace_partitions(
     spark: SparkSession,
     path: str,
     combined: DataFrame,
@@ -152,7 +152,7 @@ def rewrite_window(
     old = spark.read.parquet(path)
     kept = old.where(F.col(partition_col).isin(dates)).where(~in_window | F.col(ts_col).isNull())
     combined = kept.unionByName(batch.select(*old.columns))
-    _swap_partitions(spark, path, combined, partition_col, dates)
+    replace_partitions(spark, path, combined, partition_col, dates)
     return spark.read.parquet(path)
 
 
@@ -172,7 +172,7 @@ def rewrite_dates(
     if not path_exists(spark, path):
         return replace_table(new_rows, path, [date_col])
     old = spark.read.parquet(path)
-    _swap_partitions(spark, path, new_rows.select(*old.columns), date_col, dates)
+    replace_partitions(spark, path, new_rows.select(*old.columns), date_col, dates)
     return spark.read.parquet(path)
 
 
@@ -207,7 +207,7 @@ def upsert(
         )
     kept = _anti_null_safe(scoped, batch.select(*keys), keys)
     combined = kept.unionByName(batch, allowMissingColumns=True)
-    _swap_partitions(spark, path, combined, partition_col, affected, sort_within)
+    replace_partitions(spark, path, combined, partition_col, affected, sort_within)
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
