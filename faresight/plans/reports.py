@@ -728,3 +728,60 @@ def approx_top_zone_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFr
         [F.col("trips_estimate").desc(), F.col("pickup_location_id").asc_nulls_last(), F.col("dropoff_location_id").asc_nulls_last()],
         k,
     )
+
+
+# ---------------------------------------------------------------- vendor and plausibility
+
+
+def vendor_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Trips, exact revenue and mean fare per month, service and vendor (with its name)."""
+    from faresight.operators.lookups import left_lookup
+    from faresight.plans.star_schema import vendor_dimension
+
+    fact = sj.fact(spark, base)
+    named = left_lookup(fact, vendor_dimension(fact), F.col("vendor_id"), "vendor_id", {"vendor_name": "vendor_name"})
+    return named.groupBy(
+        month_start("pickup_datetime").alias("revenue_month"), "service_type", "vendor_id", "vendor_name"
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        mean("fare_amount").alias("avg_fare"),
+    )
+
+
+VENDOR_MONTHLY_REVENUE_SQL = FACT + """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type, vendor_id,
+       CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
+                      WHEN 4 THEN 'Unknown/Other' END AS vendor_name,
+       COUNT(*) AS trips, SUM(total_amount) AS total_amount, SUM(fare_amount)::DOUBLE / COUNT(fare_amount) AS avg_fare
+FROM fact GROUP BY 1, 2, 3, 4
+"""
+
+
+def implausible_trip_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and service: trips, and how many break each plausibility rule.
+
+    Rules: duration not positive or of eight hours and more, negative total,
+    distance negative or of 100 miles and more, zero fare.
+    """
+    fact = sj.fact(spark, base)
+    minutes = F.col("trip_duration_minutes")
+    return fact.groupBy(month_start("pickup_datetime").alias("revenue_month"), "service_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(minutes <= 0).alias("non_positive_duration"),
+        F.count_if(minutes >= 480).alias("over_eight_hours"),
+        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+        F.count_if((F.col("trip_distance") < 0) | (F.col("trip_distance") >= 100)).alias("implausible_distance"),
+        F.count_if(F.col("fare_amount") == 0).alias("zero_fare"),
+    )
+
+
+IMPLAUSIBLE_TRIP_AUDIT_SQL = FACT + """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE trip_duration_minutes <= 0) AS non_positive_duration,
+       COUNT(*) FILTER (WHERE trip_duration_minutes >= 480) AS over_eight_hours,
+       COUNT(*) FILTER (WHERE total_amount < 0) AS negative_total,
+       COUNT(*) FILTER (WHERE trip_distance < 0 OR trip_distance >= 100) AS implausible_distance,
+       COUNT(*) FILTER (WHERE fare_amount = 0) AS zero_fare
+FROM fact GROUP BY 1, 2
+"""

@@ -33,6 +33,8 @@ CASES = [
     (rp.zone_revenue_rank_monthly, rp.ZONE_REVENUE_RANK_MONTHLY_SQL),
     (rp.month_over_month_zone_revenue, rp.MONTH_OVER_MONTH_ZONE_REVENUE_SQL),
     (rp.running_revenue_ytd, rp.RUNNING_REVENUE_YTD_SQL),
+    (rp.vendor_monthly_revenue, rp.VENDOR_MONTHLY_REVENUE_SQL),
+    (rp.implausible_trip_audit, rp.IMPLAUSIBLE_TRIP_AUDIT_SQL),
     (cj.staging_not_null_check, cj.STAGING_NOT_NULL_CHECK_SQL),
     (cj.trip_id_unique_check, cj.TRIP_ID_UNIQUE_CHECK_SQL),
     (cj.service_type_accepted_check, cj.SERVICE_TYPE_ACCEPTED_CHECK_SQL),
