@@ -98,15 +98,18 @@ def stage_window(
 ) -> DataFrame:
     """Rewrite ``[start, end)`` of the stored staging table; return the window's rows.
 
-    Checks: pickup time not NULL and the table not empty; a failure raises.
+    Checks: pickup time not NULL in the rewritten dates (other dates were
+    checked when they were written) and the table not empty; a failure
+    raises.
     """
     staged = windowed_trips(raw, payments, start, end)
     stored = rewrite_window(staged, table, "pickup_datetime", "pickup_date", start, end)
+    rewritten = stored.where(F.col("pickup_date").isin(window_dates(start, end)))
     qc.raise_on_failures(
         qc.run_checks(
             [
-                qc.Check("staging_trips", "not_null", "pickup_datetime", qc.not_null(stored, "pickup_datetime")),
-                qc.Check("staging_trips", "not_empty", None, qc.not_empty(stored)),
+                qc.Check("staging_trips", "not_null", "pickup_datetime", qc.not_null(rewritten, "pickup_datetime")),
+                qc.Check("staging_trips", "not_empty", None, qc.not_empty(stored.limit(1))),
             ]
         )
     )
@@ -123,8 +126,9 @@ def report_window(staged_window: DataFrame, table: str, start: dt.datetime, end:
     dates = window_dates(start, end)
     report = daily_payment_report(staged_window)
     stored = rewrite_dates(report, table, "trip_date", dates)
+    rewritten = stored.where(F.col("trip_date").isin(dates))
     qc.raise_on_failures(
-        qc.run_checks([qc.Check("trips_report", "non_negative", "trip_count", qc.sign(stored, "trip_count"))])
+        qc.run_checks([qc.Check("trips_report", "non_negative", "trip_count", qc.sign(rewritten, "trip_count"))])
     )
     return stored.where(F.col("trip_date").isin(dates)).select(
         "trip_date", "taxi_type", "payment_type", "trip_count", "total_fare", "avg_fare"

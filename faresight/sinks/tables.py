@@ -106,12 +106,34 @@ def replace_partitions(
         text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
         if text in present or (value is None and None in present):
             continue
-        part_dir = f"{path.rstrip('/')}/{partition_col}={text}"
+        part_dir = _partition_dir(path, partition_col, value)
         if path_exists(spark, part_dir):
             spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(part_dir)
     remove_own_path(spark, staging)
 
 
+def _partition_dir(path: str, partition_col: str, value) -> str:
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    return f"{path.rstrip('/')}/{partition_col}={text}"
+
+
+def _any_partition_exists(spark: SparkSession, path: str, partition_col: str, values: Iterable) -> bool:
+    return any(path_exists(spark, _partition_dir(path, partition_col, v)) for v in values)
+
+
+def _write_new_partitions(rows: DataFrame, path: str, partition_col: str, sort_within: Sequence[str] = ()) -> None:
+    """Add partitions that do not exist yet; the table is not read, so no staging copy is needed."""
+    finer = list(sort_within) or [c for c in rows.columns if c != partition_col][:1]
+    (
+        rows.repartitionByRange(partition_col, *finer)
+        .sortWithinPartitions(partition_col, *finer)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def window_dates(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
     """Calendar dates touched by the half-open window ``[start, end)``."""
     last = (end - dt.timedelta(microseconds=1)).date()
@@ -150,6 +172,9 @@ def rewrite_window(
         return replace_table(batch, path, [partition_col])
     dates = window_dates(start, end)
     old = spark.read.parquet(path)
+    if not _any_partition_exists(spark, path, partition_col, dates):
+        _write_new_partitions(batch.select(*old.columns), path, partition_col)
+        return spark.read.parquet(path)
     kept = old.where(F.col(partition_col).isin(dates)).where(~in_window | F.col(ts_col).isNull())
     combined = kept.unionByName(batch.select(*old.columns))
     replace_partitions(spark, path, combined, partition_col, dates)
@@ -172,6 +197,9 @@ def rewrite_dates(
     if not path_exists(spark, path):
         return replace_table(new_rows, path, [date_col])
     old = spark.read.parquet(path)
+    if not _any_partition_exists(spark, path, date_col, dates):
+        _write_new_partitions(new_rows.select(*old.columns), path, date_col)
+        return spark.read.parquet(path)
     replace_partitions(spark, path, new_rows.select(*old.columns), date_col, dates)
     return spark.read.parquet(path)
 
@@ -199,6 +227,9 @@ def upsert(
     affected = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not affected:
         return spark.read.option("mergeSchema", "true").parquet(path)
+    if not _any_partition_exists(spark, path, partition_col, affected):
+        _write_new_partitions(batch, path, partition_col, sort_within or list(keys)[:1])
+        return spark.read.option("mergeSchema", "true").parquet(path)
     old = spark.read.option("mergeSchema", "true").parquet(path)
     scoped = old.where(F.col(partition_col).isin([a for a in affected if a is not None]))
     if None in affected:
