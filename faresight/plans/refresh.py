@@ -13,7 +13,7 @@ from faresight.plans import star_jobs as sj
 from faresight.plans import star_schema as ss
 from faresight.plans import windowed as wd
 from faresight.quality import checks as qc
-from faresight.session import job_dir, path_exists
+from faresight.session import job_dir, materialize, path_exists
 from faresight.sinks.tables import high_water_filter, publish_view, replace_table, upsert
 from faresight.sources.tables import read_table
 
@@ -193,7 +193,8 @@ def incremental_fact(
         else:
             stored = spark.createDataFrame([(mark,)], "pickup_datetime timestamp_ntz")
             new = high_water_filter(rows, stored, "pickup_datetime", look_back)
-        upsert(new, target, ["trip_id"], "pickup_date", sort_within=["trip_id"])
+        # Computed once: the upsert reads the batch to find its partitions and again to write.
+        upsert(materialize(new), target, ["trip_id"], "pickup_date", sort_within=["trip_id"])
         _write_state(spark, target, mark, "done")
     stored = spark.read.option("mergeSchema", "true").parquet(target)
     return stored.drop("pickup_date")

@@ -69,3 +69,20 @@ CLUSTER_CONF = {
     ),
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage.
+
+    Uses a reliable checkpoint in ``spark.checkpoint.dir`` when one is set,
+    otherwise writes the rows as Parquet below the shared folder and reads
+    them back. Later actions read the stored rows instead of recomputing.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is not None:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        return df.checkpoint(eager=True)
+    path = job_dir(spark, "materialized-batch")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

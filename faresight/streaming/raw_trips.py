@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from faresight.operators.lookups import bounded_broadcast
 from faresight.plans.windowed import daily_payment_report, unify_fleet_columns
+from faresight.session import remove_own_path
 from faresight.sinks.tables import rewrite_dates, upsert
 
 
@@ -49,11 +50,23 @@ def append_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.parquet(table)
 
 
+def _stage_batch(batch: DataFrame, table: str, batch_id: int) -> tuple[DataFrame, str]:
+    """Write a micro-batch once to its own folder and read it from there.
+
+    The merge reads the batch several times; staging it computes the
+    stateful micro-batch exactly once.
+    """
+    staged = f"{table.rstrip('/')}__batches/{batch_id}"
+    batch.write.mode("overwrite").parquet(staged)
+    return batch.sparkSession.read.parquet(staged), staged
+
+
 def _merge_updates(table: str, keys: list[str], partition_col: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert(batch, table, keys, partition_col)
+        rows, staged = _stage_batch(batch, table, batch_id)
+        if not rows.isEmpty():
+            upsert(rows, table, keys, partition_col)
+        remove_own_path(batch.sparkSession, staged)
 
     return merge
 
@@ -173,13 +186,14 @@ def daily_payment_report_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        dates = [r[0] for r in batch.select("trip_date").distinct().collect()]
-        if not dates:
-            return
-        upsert(batch, trips_table, REPORT_KEY, "trip_date")
-        spark = batch.sparkSession
-        stored = spark.read.parquet(trips_table).where(F.col("trip_date").isin(dates))
-        rewrite_dates(daily_payment_report(stored), report_table, "trip_date", dates)
+        rows, staged = _stage_batch(batch, trips_table, batch_id)
+        dates = [r[0] for r in rows.select("trip_date").distinct().collect()]
+        if dates:
+            upsert(rows, trips_table, REPORT_KEY, "trip_date")
+            spark = batch.sparkSession
+            stored = spark.read.parquet(trips_table).where(F.col("trip_date").isin(dates))
+            rewrite_dates(daily_payment_report(stored), report_table, "trip_date", dates)
+        remove_own_path(batch.sparkSession, staged)
 
     _run(survivors.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return stream.sparkSession.read.parquet(report_table).select(

@@ -47,6 +47,14 @@ def _bucket():
 
 def fold_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     """Merge one micro-batch of staged for-hire rows into the stored sessions."""
+    batch.persist()
+    try:
+        _fold(batch, batch_id, table)
+    finally:
+        batch.unpersist()
+
+
+def _fold(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
     exists = path_exists(spark, table)
     if exists and spark.read.parquet(table).where(F.col("batch_id") == batch_id).limit(1).count():
