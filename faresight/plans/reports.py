@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresight.functions.expressions import month_start, ntz_literal
+from faresight.functions.expressions import calendar_date, fill_default, month_start, ntz_literal
 from faresight.operators.lookups import inner_lookup, role_lookup
 from faresight.operators.topk import rows_at_max, top_k
 from faresight.plans import star_jobs as sj
@@ -326,7 +326,7 @@ def daily_fleet_kpis(spark: SparkSession, base: str) -> DataFrame:
         F.lit("fhv").alias("fleet"), F.col("pickup_datetime").alias("pickup"), F.lit(None).cast("double").alias("amount")
     )
     rows = y.unionByName(g).unionByName(h).where(F.col("pickup").isNotNull())
-    return rows.groupBy(F.to_date("pickup").alias("trip_date"), "fleet").agg(
+    return rows.groupBy(calendar_date("pickup").alias("trip_date"), "fleet").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("amount").alias("revenue")
     )
 
@@ -448,7 +448,7 @@ def fare_per_mile_by_zone_month(spark: SparkSession, base: str) -> DataFrame:
     """Fare per mile per pickup zone name, month and service over positive fares and distances."""
     fact = sj.fact(spark, base).where((F.col("fare_amount") > 0) & (F.col("trip_distance") > 0))
     return fact.groupBy(
-        F.coalesce(F.col("pickup_zone"), F.lit("Unknown Zone")).alias("pickup_zone"),
+        fill_default("pickup_zone", "Unknown Zone").alias("pickup_zone"),
         month_start("pickup_datetime").alias("revenue_month"),
         "service_type",
     ).agg(

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from faresight.functions.expressions import (
     duration_minutes,
+    fill_default,
     month_start,
     ntz_literal,
     safe_int,
@@ -193,7 +194,7 @@ def clean_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     remaining columns in schema order. A NULL payment code becomes 0; an
     unknown code keeps its value and is labelled ``Unknown``.
     """
-    coded = trips.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
+    coded = trips.withColumn("payment_type", fill_default("payment_type", 0))
     deduped = keep_first(coded, TRIP_KEY, [("dropoff_datetime", "asc")])
     labelled = left_lookup(
         deduped,
@@ -201,7 +202,7 @@ def clean_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
         F.col("payment_type").cast("bigint"),
         "payment_type",
         {"description": "payment_type_description"},
-    ).withColumn("payment_type_description", F.coalesce(F.col("payment_type_description"), F.lit("Unknown")))
+    ).withColumn("payment_type_description", fill_default("payment_type_description", "Unknown"))
     return labelled.select(
         surrogate_key([F.col(k) for k in TRIP_KEY]).alias("trip_id"),
         *UNION_COLUMNS,
@@ -305,7 +306,7 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     share a name form one group. Sums are exact decimals.
     """
     keyed = fact.select(
-        F.coalesce(F.col("pickup_zone"), F.lit(UNKNOWN_ZONE)).alias("pickup_zone"),
+        fill_default("pickup_zone", UNKNOWN_ZONE).alias("pickup_zone"),
         month_start("pickup_datetime").alias("revenue_month"),
         "service_type",
         *AMOUNTS,

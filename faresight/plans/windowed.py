@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.functions.expressions import audit_timestamp, duration_seconds, ntz_literal, safe_int
+from faresight.functions.expressions import audit_timestamp, calendar_date, duration_seconds, ntz_literal, safe_int
 from faresight.operators.dedup import keep_first
 from faresight.operators.lookups import left_lookup, role_lookup
 from faresight.quality import checks as qc
@@ -81,7 +81,7 @@ def daily_payment_report(staged: DataFrame) -> DataFrame:
     """Per pickup date, fleet and payment name: trips, total and mean fare."""
     return (
         staged.groupBy(
-            F.to_date("pickup_datetime").alias("trip_date"),
+            calendar_date("pickup_datetime").alias("trip_date"),
             "taxi_type",
             F.col("payment_type_name").alias("payment_type"),
         )
