@@ -178,3 +178,15 @@ def test_contract_reports_missing_extra_and_type(spark):
     ]
     with pytest.raises(qc.ContractViolation):
         qc.enforce_contract(spark.createDataFrame([], actual), expected)
+
+
+def test_window_rewrite_rejects_rows_outside_the_window(spark, scratch):
+    from faresight.sinks.tables import rewrite_dates, rewrite_window
+
+    start, end = dt.datetime(2019, 1, 1), dt.datetime(2019, 1, 2)
+    rows = spark.createDataFrame([(dt.datetime(2019, 1, 2, 0, 0, 0), 1)], "t timestamp_ntz, v int")
+    with pytest.raises(Exception):
+        rewrite_window(rows, f"{scratch}/w", "t", "d", start, end)
+    dated = spark.createDataFrame([(dt.date(2019, 1, 3), 1)], "d date, v int")
+    with pytest.raises(Exception):
+        rewrite_dates(dated, f"{scratch}/r", "d", [dt.date(2019, 1, 1)])
