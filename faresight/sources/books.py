@@ -10,11 +10,13 @@ quarantine with a reason instead of failing the load.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,6 +176,10 @@ def fetch_books(
     the error and no body rather than failing the job.
     """
 
+    # Ship this module's code with the task, so executors need not have the
+    # package installed to run the fetch and its default transport.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
