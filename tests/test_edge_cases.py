@@ -1,4 +1,7 @@
-"""Hand-made edge cases for the semantic decisions of the models."""
+"""Hand-made edge cases for the semantic decisions of the models.
+
+Every row here is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -15,6 +15,7 @@ SCHEMA = (
 
 
 def _rows(day: int, extracted: dt.datetime, n: int):
+    # Trip rows made up for the test, one extraction run per call.
     t = dt.datetime(2019, 1, day, 10)
     return [
         (1, t + dt.timedelta(minutes=i), t + dt.timedelta(minutes=i + 5), None, None, i % 3, 7, "yellow",
