@@ -65,18 +65,17 @@ WHERE service_type IS NOT NULL AND service_type NOT IN ('Green', 'Yellow') GROUP
 
 
 def zone_relationship_check(spark: SparkSession, base: str) -> DataFrame:
-    """Fact location ids (pickup and drop-off) with no zone dimension row, with row counts."""
+    """Fact location ids (pickup and drop-off) with no zone dimension row, with row counts.
+
+    Both roles are checked from one scan of the fact: the two id columns are
+    unpivoted, counted per (role, id), and anti-joined with the zone keys.
+    """
     fact = sj.fact(spark, base)
     zones = sj.zones_dim(spark, base)
-    parts = []
-    for role in ("pickup", "dropoff"):
-        col = f"{role}_location_id"
-        parts.append(
-            qc.relationships(fact, col, zones, "location_id").select(
-                F.lit(role).alias("role"), F.col(col).alias("location_id"), "failures"
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    failing = qc.relationships_by_role(
+        fact, {"pickup": "pickup_location_id", "dropoff": "dropoff_location_id"}, zones, "location_id"
+    )
+    return failing.select("role", F.col("value").cast("int").alias("location_id"), "failures")
 
 
 ZONE_RELATIONSHIP_CHECK_SQL = FACT + """

@@ -60,10 +60,10 @@ def star_schema_checks(spark: SparkSession, paths: dict[str, str]) -> list[qc.Ch
         qc.Check("payment_type_lookup", "not_null", "payment_type", qc.not_null(pay, "payment_type")),
     ]
     for name, frame in staged.items():
-        checks.append(qc.NullCounts(name, frame, ("vendor_id", "pickup_datetime")))
+        checks.append(qc.not_null_counts(name, frame, ("vendor_id", "pickup_datetime")))
     checks += [
         qc.Check("clean_trips", "unique", "trip_id", qc.unique(clean, "trip_id")),
-        qc.NullCounts("clean_trips", clean, ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")),
+        qc.not_null_counts("clean_trips", clean, ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")),
         qc.Check(
             "clean_trips", "accepted_values", "service_type",
             qc.accepted_values(clean, "service_type", ["Green", "Yellow"]), F.sum("failures"),

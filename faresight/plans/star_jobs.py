@@ -93,39 +93,32 @@ def zone_dimension(spark: SparkSession, base: str) -> DataFrame:
     report = qc.run_checks(
         [
             qc.Check("dim_zones", "unique", "location_id", qc.unique(stored, "location_id")),
-            qc.NullCounts("dim_zones", stored, ("location_id",)),
+            qc.not_null_counts("dim_zones", stored, ("location_id",)),
         ]
     )
     qc.raise_on_failures(report)
     return stored
 
 
-def fact_checks(fact_df: DataFrame, zones: DataFrame) -> list[qc.Check]:
-    """The fact's declared checks."""
+def fact_checks(fact_df: DataFrame, zones: DataFrame) -> list:
+    """The fact's declared checks: three passes over the fact in one job.
+
+    Row-level rules (not-NULL keys, accepted services) share one scan, both
+    zone foreign keys share another, and uniqueness of ``trip_id`` is a
+    grouped count.
+    """
+    rows = [("not_null", c, F.col(c).isNull()) for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")]
+    rows.append(qc.accepted_rule("service_type", ["Green", "Yellow"]))
+    fk = qc.relationships_by_role(
+        fact_df, {"pickup_location_id": "pickup_location_id", "dropoff_location_id": "dropoff_location_id"}, zones, "location_id"
+    )
     return [
         qc.Check("fct_trips", "unique", "trip_id", qc.unique(fact_df, "trip_id")),
-        qc.NullCounts("fct_trips", fact_df, ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")),
-        qc.Check(
-            "fct_trips",
-            "accepted_values",
-            "service_type",
-            qc.accepted_values(fact_df, "service_type", ["Green", "Yellow"]),
-            F.sum("failures"),
-        ),
-        qc.Check(
-            "fct_trips",
-            "relationships",
-            "pickup_location_id",
-            qc.relationships(fact_df, "pickup_location_id", zones, "location_id"),
-            F.sum("failures"),
-        ),
-        qc.Check(
-            "fct_trips",
-            "relationships",
-            "dropoff_location_id",
-            qc.relationships(fact_df, "dropoff_location_id", zones, "location_id"),
-            F.sum("failures"),
-        ),
+        qc.RowCounts("fct_trips", fact_df, rows),
+        *[
+            qc.Check("fct_trips", "relationships", col, fk.where(F.col("role") == col), F.sum("failures"))
+            for col in ("pickup_location_id", "dropoff_location_id")
+        ],
     ]
 
 
@@ -162,7 +155,7 @@ def mart_checks(mart_df: DataFrame) -> list[qc.Check]:
             "pickup_zone,revenue_month,service_type",
             qc.unique(mart_df, ["pickup_zone", "revenue_month", "service_type"]),
         ),
-        qc.NullCounts(
+        qc.not_null_counts(
             "fct_monthly_zone_revenue",
             mart_df,
             ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"),

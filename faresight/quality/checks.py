@@ -58,6 +58,21 @@ def relationships(df: DataFrame, col: str, parent: DataFrame, field: str) -> Dat
     return counted.join(keys, counted[col] == keys["__parent_key"], "left_anti")
 
 
+def relationships_by_role(df: DataFrame, roles: dict[str, str], parent: DataFrame, field: str) -> DataFrame:
+    """Foreign-key failures of several columns in one scan: (role, value, failures).
+
+    ``roles`` maps a role name to a column of ``df``. The columns are
+    unpivoted into (role, value) pairs, counted per pair (partial
+    aggregation on the map side), and the distinct values are anti-joined
+    with the parent keys once.
+    """
+    pairs = ", ".join(f"'{role}', `{col}`" for role, col in roles.items())
+    unpivoted = df.selectExpr(f"stack({len(roles)}, {pairs}) AS (role, value)").where(F.col("value").isNotNull())
+    counted = unpivoted.groupBy("role", "value").agg(F.count(F.lit(1)).alias("failures"))
+    keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    return counted.join(keys, counted["value"] == keys["__parent_key"], "left_anti")
+
+
 def sign(df: DataFrame, col: str, allow_zero: bool = True) -> DataFrame:
     """Rows below zero (``non_negative``) or at or below zero (``positive``)."""
     return df.where(F.col(col) < 0) if allow_zero else df.where(F.col(col) <= 0)
@@ -164,31 +179,45 @@ class Check:
 
 
 @dataclass
-class NullCounts:
-    """Not-NULL checks of several columns of one table, counted in one scan."""
+class RowCounts:
+    """Row-level checks of one table counted together in a single scan.
+
+    ``rules`` lists (check name, column, predicate that marks a failing row).
+    """
 
     table_name: str
     frame: DataFrame
-    columns: Sequence[str]
+    rules: Sequence[tuple[str, str, Column]]
     severity: str = "error"
 
     def count_frame(self) -> DataFrame:
-        counts = self.frame.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(self.columns)])
-        pairs = ", ".join(f"'{c}', c{i}" for i, c in enumerate(self.columns))
-        return counts.selectExpr(f"stack({len(self.columns)}, {pairs}) AS (column_name, failures)").select(
+        counts = self.frame.agg(*[F.count_if(pred).alias(f"c{i}") for i, (_, _, pred) in enumerate(self.rules)])
+        triples = ", ".join(f"'{check}', '{col}', c{i}" for i, (check, col, _) in enumerate(self.rules))
+        stacked = counts.selectExpr(f"stack({len(self.rules)}, {triples}) AS (check, column_name, failures)")
+        return stacked.select(
             F.lit(self.table_name).alias("table_name"),
-            F.lit("not_null").alias("check"),
+            F.col("check").cast("string"),
             F.col("column_name").cast("string"),
             F.col("failures").cast("bigint"),
             F.lit(self.severity).alias("severity"),
         )
 
 
-def run_checks(checks: Sequence[Check | NullCounts]) -> DataFrame:
+def not_null_counts(table_name: str, frame: DataFrame, columns: Sequence[str], severity: str = "error") -> RowCounts:
+    """Not-NULL checks of several columns of one table, counted in one scan."""
+    return RowCounts(table_name, frame, [("not_null", c, F.col(c).isNull()) for c in columns], severity)
+
+
+def accepted_rule(col: str, values: Sequence) -> tuple[str, str, Column]:
+    """Row rule for ``accepted_values``: a non-NULL value outside ``values`` fails."""
+    return ("accepted_values", col, F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
+
+
+def run_checks(checks: Sequence[Check | RowCounts]) -> DataFrame:
     """One report row per check: failures and ``pass`` / ``fail`` / ``warn``.
 
-    All checks are evaluated by one Spark job; not-NULL checks of a table
-    given as :class:`NullCounts` share a single scan of it.
+    All checks are evaluated by one Spark job; row-level checks of a table
+    given as :class:`RowCounts` share a single scan of it.
     """
     frames = [c.count_frame() for c in checks]
     out = frames[0]
