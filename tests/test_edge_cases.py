@@ -193,3 +193,31 @@ def test_window_rewrite_rejects_rows_outside_the_window(spark, scratch):
     dated = spark.createDataFrame([(dt.date(2019, 1, 3), 1)], "d date, v int")
     with pytest.raises(Exception):
         rewrite_dates(dated, f"{scratch}/r", "d", [dt.date(2019, 1, 1)])
+
+
+def test_one_scan_checks_count_each_rule(spark):
+    df = spark.createDataFrame(
+        [(1, "Green", 5), (None, "green", 7), (3, None, 99), (4, "Yellow", None)],
+        "vendor_id int, service_type string, pickup_location_id int",
+    )
+    rows = [
+        ("not_null", "vendor_id", F.col("vendor_id").isNull()),
+        qc.accepted_rule("service_type", ["Green", "Yellow"]),
+    ]
+    zones = spark.createDataFrame([(5,), (7,)], "location_id int")
+    report = qc.run_checks(
+        [
+            qc.RowCounts("t", df, rows),
+            qc.Check(
+                "t", "relationships", "pickup_location_id",
+                qc.relationships_by_role(df, {"pickup": "pickup_location_id"}, zones, "location_id"),
+                F.sum("failures"),
+            ),
+        ]
+    )
+    got = {(r.check, r.column_name): (r.failures, r.status) for r in report.collect()}
+    assert got == {
+        ("not_null", "vendor_id"): (1, "fail"),
+        ("accepted_values", "service_type"): (1, "fail"),
+        ("relationships", "pickup_location_id"): (1, "fail"),
+    }
