@@ -50,3 +50,15 @@ def test_dedup_state_survives_restart(spark, scratch):
     assert len(out) == 4
     assert {r.copies for r in out} == {2}
     assert {r.first_extracted_at for r in out} == {dt.datetime(2019, 2, 1)}
+
+
+def test_late_rows_update_their_hour(spark, scratch):
+    landing, table, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, landing, _rows(3, dt.datetime(2019, 2, 1), 3))
+    schema = spark.read.parquet(landing).schema
+    first = {(r.window_start, r.pickup_location_id): r.trips for r in rt.hourly_zone_counts(rt.raw_trip_stream(spark, landing, schema), table, ckpt).collect()}
+    # the same hour arrives again in an extraction weeks later
+    _land(spark, landing, _rows(3, dt.datetime(2019, 3, 15), 3))
+    second = {(r.window_start, r.pickup_location_id): r.trips for r in rt.hourly_zone_counts(rt.raw_trip_stream(spark, landing, schema), table, ckpt).collect()}
+    assert set(first) == set(second)
+    assert all(second[k] == 2 * first[k] for k in first)
