@@ -65,5 +65,5 @@ def test_high_water_mark_is_strict_and_upsert_replaces(spark, scratch):
     changed = spark.createDataFrame([("d", t + dt.timedelta(hours=2), 5)], schema).withColumn("note", F.lit("x"))
     rows = rf.incremental_fact(changed, target, look_back=dt.timedelta(hours=2)).collect()
     got = {r.trip_id: (r.fare, r.note) for r in rows}
-    assert got["d"] == (5, "x") or got["d"] == (4, None)
-    assert got["a"] == (1, None)
+    # the look-back moves the mark to 11:00, so the changed row replaces "d" and brings a new column
+    assert got == {"a": (1, None), "d": (5, "x")}
