@@ -100,7 +100,9 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = 6000, most
     if not {0, 1} <= set(quality.tolist()):
         return None
     views = [[np.frombuffer(r[v], np.int32) for r in rows] for v in ("content", "metadata")]
-    aside = (quality >= 0) & (np.arange(len(rows)) % 3 == 0)
+    aside = np.zeros(len(rows), bool)
+    for known in (0, 1):
+        aside[np.flatnonzero(quality == known)[::3]] = True
     target = [np.where(aside, -1, quality).astype(float) for _ in views]
     for turn in range(rounds + 1):
         models = []
@@ -118,13 +120,13 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = 6000, most
     return models, combine(np.array(margins).T[aside], quality[aside])
 
 
-def combine(margins: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights of the two margins and an intercept, by regularised logistic regression (Newton steps)."""
-    x, w = np.column_stack([np.clip(margins, -20, 20), np.ones(len(margins))]), np.array([0.5, 0.5, 0.0])
-    for _ in range(30):
+def combine(margins: np.ndarray, good: np.ndarray, rounds: int = 2000) -> np.ndarray:
+    """Weights of the two margins and an intercept, by logistic regression held near the plain mean."""
+    x, start = np.column_stack([np.clip(margins, -20, 20), np.ones(len(margins))]), np.array([0.5, 0.5, 0.0])
+    w, step = start.copy(), 4 / (np.linalg.norm(x, 2) ** 2 + 4)
+    for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        pull = np.diag([0.1, 0.1, 0.01])
-        w = w - np.linalg.solve((x.T * (p * (1 - p))) @ x + pull, x.T @ (p - good) + pull @ w)
+        w -= step * (x.T @ (p - good) + (w - start))
     return w
 
 

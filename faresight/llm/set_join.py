@@ -21,9 +21,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from faresight.llm.components import components
-from faresight.llm.frames import WorkTables, map_batches
+from faresight.llm.frames import WorkTables, free_name, map_batches
 from faresight.sources.tables import read_table
 
 #: Odd 64-bit multipliers that mix hashes.
@@ -241,6 +242,30 @@ def linked_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
         "doc_id", "n_shingles", "node", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each linked group, with all its columns: the one with the smallest id.
+
+    Of several rows with that id, one stays. Documents without words are no copies of each
+    other and all stay.
+    """
+    groups = linked_groups(documents, words, percent)
+    node, of, number = (free_name(documents, n) for n in ("node", "of_node", "copy"))
+    columns, shingles = documents.columns, Shingles(words)
+
+    def add_node(batch: pa.RecordBatch) -> dict:
+        found = pa.array([set_key(shingles.of(t)) for t in batch.column("text").to_pylist()], pa.int64())
+        return {c: batch.column(c) for c in columns} | {node: found}
+
+    keyed = map_batches(documents, add_node, StructType([*documents.schema, StructField(node, LongType())]))
+    chosen = groups.where("node IS NOT NULL").groupBy("component_id").agg(
+        F.min(F.struct(F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(True)), "doc_id", "node")).alias("kept"))
+    chosen = chosen.select(F.col("kept.doc_id").alias(f"{of}_id"), F.col("kept.node").alias(of))
+    same = (F.col(node) == F.col(of)) & F.col("doc_id").cast("long").eqNullSafe(F.col(f"{of}_id"))
+    first = F.row_number().over(Window.partitionBy(of, f"{of}_id").orderBy(node))
+    kept = keyed.where(F.col(node).isNotNull()).join(chosen, same).withColumn(number, first).where(F.col(number) == 1)
+    return kept.select(*documents.columns).union(keyed.where(F.col(node).isNull()).select(*documents.columns))
+
+
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return linked_groups(read_table(spark, sf_dir, "documents"), words=4, percent=85).drop("node")

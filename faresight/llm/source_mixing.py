@@ -120,7 +120,7 @@ def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64,
     # A source's last block may be short; later positions move up by what it lacks.
     ends = sorted((int(place(phases[s], np.array([(n - 1) // block_rows]))[0][0]), -n % block_rows) for s, n in counts.items())
     end_slots, short = np.array([e[0] for e in ends]), np.cumsum([0, *(e[1] for e in ends)])
-    names = [free_name(documents, n) for n in ("slot", "release", "deadline", "position")]
+    columns, names = documents.columns, [free_name(documents, n) for n in ("slot", "release", "deadline", "position")]
 
     def run(batch: pa.RecordBatch) -> dict:
         source = np.array(batch.column(key).to_pylist(), object)
@@ -130,7 +130,7 @@ def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64,
             mine = np.array([x == s for x in source])
             found[:3, mine] = place(phases[s], row[mine] // block_rows)
         found[3] = found[0] * block_rows + row % block_rows - short[np.searchsorted(end_slots, found[0], side="left")]
-        return {c: batch.column(c) for c in documents.columns} | dict(zip(names, found))
+        return {c: batch.column(c) for c in columns} | dict(zip(names, found))
 
     return map_batches(numbered, run, StructType([*documents.schema, *(StructField(n, LongType()) for n in names)]))
 
