@@ -8,7 +8,8 @@ qualifies shares a signature: the content of two parts of one partition. Pairs t
 one are compared exactly.
 
 Documents with equal sets are one node, so copies cost nothing. Nodes that share a signature
-are first compared with one of them only; what is linked then needs no further comparison.
+are first compared with the one among them that shares most; what is linked then needs no
+further comparison. The other pairs must also pass a bound from small parity sketches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -165,8 +166,21 @@ class Members:
         return bool(self.packed[slot >> 3] >> (7 - (slot & 7)) & 1)
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """512 parity bits. Two sets differ in at least as many elements as their sketches in bits."""
+    counts = np.bincount((mixed(grams + SPREAD) >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
+def may_qualify(left: str, right: str, percent: int) -> Column:
+    """False for pairs whose sizes or sketches rule out the overlap; columns are structs of both."""
+    n, m = F.col(f"{left}.size"), F.col(f"{right}.size")
+    bits = sum(F.bit_count(F.col(f"{left}.sketch")[i].bitwiseXOR(F.col(f"{right}.sketch")[i])) for i in range(8))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * bits <= (100 - percent) * (n + m))
+
+
 def node_sets(documents: DataFrame, wanted: Members, words: int) -> DataFrame:
-    """``node`` and ``grams`` (its packed n-grams) of the wanted nodes, each once."""
+    """``node``, ``grams`` (its packed n-grams), ``size`` and ``sketch`` of the wanted nodes, each once."""
     shingles = Shingles(words)
     wanted = documents.sparkSession.sparkContext.broadcast(wanted)
 
@@ -175,11 +189,17 @@ def node_sets(documents: DataFrame, wanted: Members, words: int) -> DataFrame:
         for text in batch.column("text").to_pylist():
             grams = shingles.of(text)
             if len(grams) and (node := set_key(grams)) not in found and node in wanted.value:
-                found[node] = grams.tobytes()
-        return {"node": pa.array(list(found), pa.int64()), "grams": pa.array(list(found.values()), pa.binary())}
+                found[node] = grams
+        return {
+            "node": pa.array(list(found), pa.int64()),
+            "grams": pa.array([g.tobytes() for g in found.values()], pa.binary()),
+            "size": pa.array([len(g) for g in found.values()], pa.int64()),
+            "sketch": pa.array([sketch(g) for g in found.values()], pa.list_(pa.int64())),
+        }
 
-    rows = map_batches(documents.select(F.col("text").cast("string")), run, "node long, grams binary")
-    return rows.groupBy("node").agg(F.first("grams").alias("grams"))
+    texts = documents.select(F.col("text").cast("string"))
+    rows = map_batches(texts, run, "node long, grams binary, size long, sketch array<long>")
+    return rows.groupBy("node").agg(*(F.first(c).alias(c) for c in ("grams", "size", "sketch")))
 
 
 def qualifying(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,24 +234,32 @@ def linked_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     by_signature = Window.partitionBy("signature")
     shared = work.store(
         signature_rows(documents, words, percent)
-        .withColumn("first", F.min("node").over(by_signature))
-        .withColumn("last", F.max("node").over(by_signature))
-        .where("first != last").select("signature", "node", "first"))
+        .withColumn("differ", F.min("node").over(by_signature) != F.max("node").over(by_signature))
+        .withColumn("met", F.count("*").over(by_signature))
+        .where("differ").select("signature", "node", "met"))
     sets = work.store(node_sets(documents, Members(shared.select("node")), words))
-    # One comparison for each node: with the first node that it meets under most signatures.
+    # A few comparisons for each node, with the best connected nodes that it meets most often.
+    # The original of many edited copies is such a node, even where the copies don't qualify among each other.
+    centre = F.max(F.struct("total", "node")).over(by_signature)
+    met = shared.join(shared.groupBy("node").agg(F.sum("met").alias("total")), "node").select(
+        "node", centre.alias("centre"))
+    often = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("centre"))
     closest = (
-        shared.where("node != first").groupBy("node", "first").count()
-        .groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("b")).withColumnRenamed("node", "a"))
+        met.where("node != centre.node").groupBy("node", "centre").count()
+        .withColumn("n", F.row_number().over(often)).where("n <= 3")
+        .select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
     links = work.store(qualifying(closest, sets, percent))
-    # Then every pair that shares a signature and isn't connected yet.
+    # Then every pair that shares a signature, isn't connected yet, and may qualify.
     so_far = components(links, work)
+    facts = sets.select("node", F.struct("node", "size", "sketch").alias("facts"))
     placed = shared.join(so_far, "node", "left").select(
         "signature", "node", F.coalesce("component", "node").alias("component"))
     open_ = work.store(
-        placed.withColumn("first", F.min("component").over(by_signature))
-        .withColumn("last", F.max("component").over(by_signature)).where("first != last").drop("first", "last").distinct())
-    left, right = (open_.select("signature", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
-    rest = left.join(right, "signature").where("of_a < of_b").select("a", "b").distinct()
+        placed.withColumn("differ", F.min("component").over(by_signature) != F.max("component").over(by_signature))
+        .where("differ").drop("differ").distinct().join(facts, "node").drop("node"))
+    left, right = (open_.select("signature", F.col("component").alias(f"of_{n}"), F.col("facts").alias(n)) for n in "ab")
+    rest = left.join(right, (left["signature"] == right["signature"]) & (F.col("of_a") < F.col("of_b")) & may_qualify("a", "b", percent))
+    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     found = lasting.store(components(links.union(qualifying(rest, sets, percent)), work))
     work.drop()
     least = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(found, "node", "left")
