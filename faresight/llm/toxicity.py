@@ -9,6 +9,7 @@ posteriors, so it also knows words that no voter covers, and scores every docume
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -27,6 +28,7 @@ INSULTS = (
     "imbecile", "dumb", "garbage", "filth", "vermin", "pig", "coward", "freak",
 )
 TOXIC_FROM = 0.7
+LIMIT_MARGIN = math.log(TOXIC_FROM / (1 - TOXIC_FROM))
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -131,11 +133,33 @@ def fit(documents: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_cl
     votes = np.array([np.isin(voters, features) for features, _, _ in rows], float)
     weight = np.array([w for _, _, w in rows])
     target = posteriors(votes, np.array([t for _, t, _ in rows]), weight)
+    everyone = np.arange(len(rows))
+    weights, intercept = _fit_classifier(rows, target, weight, everyone)
+    aside = np.full(len(rows), -np.inf)
+    for fold in range(3):
+        part_weights, part_intercept = _fit_classifier(rows, target, weight, everyone[everyone % 3 != fold])
+        for i in everyone[fold::3]:
+            aside[i] = part_weights[rows[i][0]].sum() + part_intercept
+    return weights, intercept + LIMIT_MARGIN - best_cut(aside[target < 0.5])
+
+
+def _fit_classifier(rows: list, target: np.ndarray, weight: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, float]:
+    rows, target, weight = [rows[i] for i in use], target[use], weight[use]
     telling = telling_features(rows, target)
-    return fit_logistic([f[telling[f]] for f, _, _ in rows], target, weight, shrink=1e-5, rounds=500)
+    return fit_logistic([f[telling[f]] for f, _, _ in rows], target, weight, shrink=1e-6, rounds=500)
 
 
-def telling_features(rows: list, target: np.ndarray, times: float = 8.0) -> np.ndarray:
+def best_cut(clean: np.ndarray, wrong: float = 0.001) -> float:
+    """The margin from which a document counts as toxic.
+
+    Of the margins of clean documents that their classifier had not seen, a share of ``wrong``
+    may lie above it. It stays between the margins of the probabilities 0.2 and ``TOXIC_FROM``.
+    """
+    cut = np.quantile(clean, 1 - wrong, method="lower") if len(clean) else LIMIT_MARGIN
+    return float(np.clip(cut, math.log(0.2 / 0.8), LIMIT_MARGIN))
+
+
+def telling_features(rows: list, target: np.ndarray, times: float = 3.0) -> np.ndarray:
     """Flags the features that are ``times`` as common in toxic documents as in clean ones."""
     counts, seen = np.full((2, SLOTS), 1e-9), np.zeros(SLOTS, np.int64)
     for (features, _, weight), toxic in zip(rows, target):
