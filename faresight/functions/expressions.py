@@ -124,28 +124,35 @@ def ntz_literal(value: _dt.datetime | _dt.date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _seconds_since_anchor(ts: str | Column) -> Column:
-    return F.timestamp_diff("SECOND", ntz_literal("1900-01-01 00:00:00"), _col(ts))
+def _whole_minutes(ts: str | Column) -> Column:
+    """Minutes from 1970-01-01 to a wall-clock time, seconds left out."""
+    t = _col(ts).cast("timestamp_ntz")
+    days = F.datediff(F.to_date(t), F.lit(_dt.date(1970, 1, 1))).cast("bigint")
+    return days * 1440 + F.hour(t) * 60 + F.minute(t)
 
 
-def duration_minutes(start: str | Column, end: str | Column) -> Column:
-    """Signed count of minute boundaries crossed between two wall-clock times.
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 to a wall-clock time.
 
-    Whole minutes of ``end`` since 1900-01-01 minus whole minutes of
-    ``start``: 10:00:50 to 10:01:10 is 1, the reverse is -1. NULL when
-    either time is NULL.
+    Spark's ``timestamp_diff`` would go through the session time zone, where an hour may be
+    missing or occur twice; here no time zone takes part.
     """
+    seconds = F.date_part(F.lit("SECOND"), _col(ts).cast("timestamp_ntz"))
+    return _whole_minutes(ts) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
 
-    def whole_minutes(t):
-        s = _seconds_since_anchor(t)
-        return (s - F.pmod(s, F.lit(60))) / F.lit(60)
+def duration_minutes(start: str | Column, end: str | Column) -> Column:
+    """Signed count of minute boundaries crossed between two wall-clock times.
 
-    return (whole_minutes(end) - whole_minutes(start)).cast("bigint")
+    10:00:50 to 10:01:10 is 1, the reverse is -1. NULL when either time is
+    NULL.
+    """
+    return _whole_minutes(end) - _whole_minutes(start)
 
 
 def duration_seconds(start: str | Column, end: str | Column) -> Column:
     """Elapsed seconds between two wall-clock times, fractional."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return (wall_micros(end) - wall_micros(start)) / F.lit(1_000_000.0)
 
 
 def vendor_name(c: str | Column, names: Mapping[int, str] = VENDOR_NAMES) -> Column:

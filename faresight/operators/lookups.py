@@ -1,8 +1,8 @@
 """Joins against small lookup tables.
 
-A lookup side is broadcast only after its row count has been checked
-against a bound; above the bound the join is left to the planner, which
-shuffles both sides on the key.
+Spark broadcasts a lookup whose size is below its threshold, from the file
+sizes when it plans or from what a stage wrote when it runs; a larger one is
+joined by a shuffle on the key.
 """
 
 from __future__ import annotations
@@ -12,45 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-# Outcomes of size checks, by (plan hash, bound, input files with size and time).
-_CHECKED: dict[tuple, bool] = {}
-
-
-def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
-    files = df.inputFiles()
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stats = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        stats.append((f, st.getLen(), st.getModificationTime()))
-    return (df.semanticHash(), max_rows, tuple(stats))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check counts at most ``max_rows + 1`` rows, so it is cheap for a
-    small table and bounded for a large one. Its outcome is remembered for
-    the same plan over the same input files (same sizes and times), so a
-    lookup read by many jobs is counted once.
-    """
-    key = _check_key(df, max_rows)
-    small = _CHECKED.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _CHECKED[key] = small
-    return F.broadcast(df) if small else df
-
 
 def left_lookup(df: DataFrame, dim: DataFrame, left_key: Column, dim_key: str, take: Mapping[str, str]) -> DataFrame:
     """Left join that adds ``take`` columns (dim name -> output name).
@@ -59,7 +20,6 @@ def left_lookup(df: DataFrame, dim: DataFrame, left_key: Column, dim_key: str, t
     exactly once provided ``dim_key`` is unique in ``dim``.
     """
     side = dim.select(F.col(dim_key).alias("__lk"), *[F.col(k).alias(v) for k, v in take.items()])
-    side = bounded_broadcast(side)
     return df.join(side, left_key == side["__lk"], "left").drop("__lk")
 
 
@@ -72,13 +32,11 @@ def role_lookup(
     """Join one dimension in several roles, e.g. pickup and drop-off zone.
 
     ``roles`` maps a role name to (fact key column, {dim column: output}).
-    The dimension is size-checked once and reused for each role.
     """
-    checked = bounded_broadcast(dim)
     out = df
     for role, (fact_key, take) in roles.items():
         alias = f"__{role}"
-        side = checked.select(
+        side = dim.select(
             F.col(dim_key).alias(f"{alias}_key"), *[F.col(k).alias(v) for k, v in take.items()]
         )
         out = out.join(side, out[fact_key] == side[f"{alias}_key"], "left").drop(f"{alias}_key")
@@ -87,7 +45,7 @@ def role_lookup(
 
 def inner_lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: Mapping[str, str]) -> DataFrame:
     """Inner join to a lookup: rows without a match drop out."""
-    side = bounded_broadcast(dim.select(F.col(dim_key).alias("__ik"), *[F.col(k).alias(v) for k, v in take.items()]))
+    side = dim.select(F.col(dim_key).alias("__ik"), *[F.col(k).alias(v) for k, v in take.items()])
     return df.join(side, df[left_key] == side["__ik"], "inner").drop("__ik")
 
 

@@ -13,9 +13,10 @@ from faresight.plans import star_jobs as sj
 from faresight.plans import star_schema as ss
 from faresight.plans import windowed as wd
 from faresight.quality import checks as qc
-from faresight.session import job_dir, materialize, path_exists
+from faresight.session import job_dir, materialize, path_exists, shared_dir
+from faresight.sinks.materialized import input_fingerprint
 from faresight.sinks.tables import high_water_filter, publish_view, replace_table, upsert
-from faresight.sources.tables import read_table
+from faresight.sources.tables import read_table, table_path
 
 # Stored model names below a refresh's folder.
 MODELS = (
@@ -29,6 +30,15 @@ MODELS = (
 )
 
 
+def publish_staging(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the three staging models as views; returns those of the yellow and green trips."""
+    publish_view(ss.stage_fhv(read_table(spark, base, "fhv_tripdata")), "stage_fhv_trips")
+    return (
+        publish_view(ss.stage_yellow(read_table(spark, base, "yellow_tripdata")), "stage_yellow_trips"),
+        publish_view(ss.stage_green(read_table(spark, base, "green_tripdata")), "stage_green_trips"),
+    )
+
+
 def build_star_schema(spark: SparkSession, base: str, root: str) -> dict[str, str]:
     """Stage, clean, model and store every star-schema table below ``root``.
 
@@ -38,9 +48,7 @@ def build_star_schema(spark: SparkSession, base: str, root: str) -> dict[str, st
     paths = {m: f"{root}/{m}" for m in MODELS}
     payments = replace_table(read_table(spark, base, "payment_type_lookup"), paths["payment_type_lookup"])
     zones_seed = replace_table(read_table(spark, base, "taxi_zones"), paths["taxi_zone_lookup"])
-    yellow = publish_view(ss.stage_yellow(read_table(spark, base, "yellow_tripdata")), "stage_yellow_trips")
-    green = publish_view(ss.stage_green(read_table(spark, base, "green_tripdata")), "stage_green_trips")
-    publish_view(ss.stage_fhv(read_table(spark, base, "fhv_tripdata")), "stage_fhv_trips")
+    yellow, green = publish_staging(spark, base)
     clean = replace_table(ss.clean_trips(ss.union_trips(green, yellow), payments), paths["clean_trips"])
     zones = replace_table(ss.zone_dimension(zones_seed), paths["dim_zones"])
     fact = replace_table(qc.enforce_contract(ss.trip_fact(clean, zones), ss.FACT_SCHEMA), paths["fct_trips"])
@@ -119,22 +127,36 @@ def quality_report(
     base: str,
     start: dt.datetime = wd.DEFAULT_WINDOW[0],
     end: dt.datetime = wd.DEFAULT_WINDOW[1],
+    models: str | None = None,
 ) -> DataFrame:
     """Every declared check over the stored models, one row per check.
 
-    The models are stored once; the checks then read the stored tables
-    without rebuilding anything and are evaluated together, one report row
-    per check with its failures and ``pass`` / ``fail`` status.
+    The checks read the stored tables without rebuilding them and are
+    evaluated together, one report row per check with its failures and
+    ``pass`` / ``fail`` status. ``models`` is the folder of the stored models;
+    by default it belongs to the current state of the raw tables, and models
+    that were never stored there are built first.
     """
-    root = job_dir(spark, "quality_report")
-    paths = build_star_schema(spark, base, f"{root}/star")
+    tables = (*sj.FACT_INPUTS, "trips_raw", "payment_lookup")
+    if models is None:
+        state = input_fingerprint(spark, [table_path(base, t) for t in tables])
+        models = f"{shared_dir(spark)}/faresight/models/{sj.model_version()}-{start:%Y%m%d}-{end:%Y%m%d}-{state}"
+    if not path_exists(spark, f"{models}/complete/_SUCCESS"):
+        store_models(spark, base, models, start, end)
+    publish_staging(spark, base)
+    seed, staging, report = (
+        spark.read.parquet(f"{models}/windowed/{t}") for t in ("payment_lookup", "staging_trips", "trips_report"))
+    checks = star_schema_checks(spark, {m: f"{models}/star/{m}" for m in MODELS}) + windowed_checks(spark, seed, staging, report)
+    return replace_table(qc.run_checks(checks), f"{job_dir(spark, 'quality_report')}/data_test_results")
+
+
+def store_models(spark: SparkSession, base: str, root: str, start: dt.datetime, end: dt.datetime) -> None:
+    """Build and store the star schema and the windowed pipeline's tables below ``root``."""
+    build_star_schema(spark, base, f"{root}/star")
     seed = replace_table(read_table(spark, base, "payment_lookup"), f"{root}/windowed/payment_lookup")
     staged = wd.stage_window(read_table(spark, base, "trips_raw"), seed, f"{root}/windowed/staging_trips", start, end)
     wd.report_window(staged, f"{root}/windowed/trips_report", start, end)
-    stored_staging = spark.read.parquet(f"{root}/windowed/staging_trips")
-    stored_report = spark.read.parquet(f"{root}/windowed/trips_report")
-    checks = star_schema_checks(spark, paths) + windowed_checks(spark, seed, stored_staging, stored_report)
-    return replace_table(qc.run_checks(checks), f"{root}/data_test_results")
+    replace_table(spark.range(1), f"{root}/complete")
 
 
 # ------------------------------------------------------------ incremental fact
@@ -179,14 +201,10 @@ def incremental_fact(
     exists = path_exists(spark, target) and path_exists(spark, f"{target}/_incremental_state")
     if full_refresh or not exists:
         data = rows.repartitionByRange("pickup_date", "trip_id").sortWithinPartitions("pickup_date", "trip_id")
-        data.write.mode("overwrite").partitionBy("pickup_date").parquet(target)
+        data.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_date").parquet(target)
         _write_state(spark, target, spark.read.parquet(target).agg(F.max("pickup_datetime")).first()[0], "done")
     else:
-        state = _read_state(spark, target)
-        if state is not None and state.status == "running":
-            mark = state.mark
-        else:
-            mark = spark.read.option("mergeSchema", "true").parquet(target).agg(F.max("pickup_datetime")).first()[0]
+        mark = _read_state(spark, target).mark
         _write_state(spark, target, mark, "running")
         if mark is None:
             new = rows
@@ -194,7 +212,9 @@ def incremental_fact(
             stored = spark.createDataFrame([(mark,)], "pickup_datetime timestamp_ntz")
             new = high_water_filter(rows, stored, "pickup_datetime", look_back)
         # Computed once: the upsert reads the batch to find its partitions and again to write.
-        upsert(materialize(new), target, ["trip_id"], "pickup_date", sort_within=["trip_id"])
-        _write_state(spark, target, mark, "done")
+        batch = materialize(new)
+        upsert(batch, target, ["trip_id"], "pickup_date", sort_within=["trip_id"])
+        newest = batch.agg(F.max("pickup_datetime")).first()[0]
+        _write_state(spark, target, max((m for m in (mark, newest) if m is not None), default=None), "done")
     stored = spark.read.option("mergeSchema", "true").parquet(target)
     return stored.drop("pickup_date")

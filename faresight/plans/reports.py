@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresight.functions.expressions import calendar_date, fill_default, month_start, ntz_literal
+from faresight.functions.expressions import calendar_date, fill_default, month_start, ntz_literal, vendor_name
 from faresight.operators.lookups import inner_lookup, role_lookup
 from faresight.operators.topk import rows_at_max, top_k
 from faresight.plans import star_jobs as sj
@@ -680,36 +680,20 @@ def _hashable(c: str, dtype: str):
     return col
 
 
-def approx_distinct_trips_daily(spark: SparkSession, base: str, method: str = "exact", rsd: float = 0.01) -> DataFrame:
-    """Rows and distinct trips per pickup date of the raw table, ignoring re-extractions.
+def approx_distinct_trips_daily(spark: SparkSession, base: str, log2_buckets: int = 14) -> DataFrame:
+    """Rows and estimated distinct trips per pickup date of the raw table, ignoring re-extractions.
 
-    ``method="exact"`` (the default) counts distinct keys with a two-level
-    aggregation: (date, key) groups first, then per date; both levels
-    aggregate map-side, so repeated extractions collapse before the shuffle.
-    Dates with only a few trips get an exact figure, which a sketch cannot
-    promise. ``method="sketch"`` merges one HyperLogLog per date instead
-    (relative error about ``rsd``), for when a bounded-memory estimate is
-    preferred. NULL fields compare equal; NaN and -0.0 are made canonical.
+    One HyperLogLog sketch per date, merged map-side, takes a hash of each trip's key, so only
+    sketches are shuffled. With 2^14 buckets the relative error is about 1 %, and small dates
+    are exact. NULL fields compare equal; NaN and -0.0 are made canonical.
     """
     raw = _raw_times(read_table(spark, base, "trips_raw")).where(F.col("pickup_datetime").isNotNull())
-    dtypes = dict(raw.dtypes)
-    key_cols = ["pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "fare_amount", "taxi_type"]
-    day = F.to_date("pickup_datetime").alias("trip_date")
-    if method == "sketch":
-        fields = []
-        for c in key_cols:
-            fields += [F.col(c).isNull(), _hashable(c, dtypes[c])]
-        return raw.groupBy(day).agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.approx_count_distinct(F.struct(*fields), rsd).cast("double").alias("distinct_trips_estimate"),
-        )
-    per_key = raw.groupBy(day, *[_hashable(c, dtypes[c]).alias(c) for c in key_cols]).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return per_key.groupBy("trip_date").agg(
-        F.sum("n").cast("bigint").alias("raw_rows"),
-        F.count(F.lit(1)).cast("double").alias("distinct_trips_estimate"),
-    )
+    dtypes, fields = dict(raw.dtypes), []
+    for c in ("pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "fare_amount", "taxi_type"):
+        fields += [F.col(c).isNull(), _hashable(c, dtypes[c])]
+    sketch = F.hll_sketch_agg(F.xxhash64(*fields), log2_buckets)
+    return raw.groupBy(F.to_date("pickup_datetime").alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.hll_sketch_estimate(sketch).cast("double").alias("distinct_trips_estimate"))
 
 
 def approx_top_zone_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -735,13 +719,8 @@ def approx_top_zone_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFr
 
 def vendor_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Trips, exact revenue and mean fare per month, service and vendor (with its name)."""
-    from faresight.operators.lookups import left_lookup
-    from faresight.plans.star_schema import vendor_dimension
-
-    fact = sj.fact(spark, base)
-    named = left_lookup(fact, vendor_dimension(fact), F.col("vendor_id"), "vendor_id", {"vendor_name": "vendor_name"})
-    return named.groupBy(
-        month_start("pickup_datetime").alias("revenue_month"), "service_type", "vendor_id", "vendor_name"
+    return sj.fact(spark, base).groupBy(
+        month_start("pickup_datetime").alias("revenue_month"), "service_type", "vendor_id", vendor_name("vendor_id").alias("vendor_name")
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("total_amount"),

@@ -6,9 +6,15 @@ folder (``spark.checkpoint.dir``) and return the stored table read back.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faresight.functions import expressions
+from faresight.operators import dedup, lookups
 from faresight.plans import star_schema as ss
 from faresight.quality import checks as qc
 from faresight.session import job_dir
@@ -46,20 +52,28 @@ def built_fact(spark: SparkSession, base: str) -> DataFrame:
     return qc.enforce_contract(ss.trip_fact(cleaned_trips(spark, base), zones_dim(spark, base)), ss.FACT_SCHEMA)
 
 
+@lru_cache
+def model_version() -> str:
+    """Digest of the code that defines the fact and the mart."""
+    sources = "".join(inspect.getsource(m) for m in (ss, expressions, dedup, lookups))
+    return hashlib.sha256(sources.encode()).hexdigest()[:10]
+
+
 FACT_INPUTS = ("yellow_tripdata", "green_tripdata", "payment_type_lookup", "taxi_zones")
 
 
 def fact(spark: SparkSession, base: str) -> DataFrame:
     """The trip fact for reports: stored once per state of the raw feeds, then read."""
     inputs = [table_path(base, t) for t in FACT_INPUTS]
-    return materialized(spark, "fct_trips", inputs, lambda: built_fact(spark, base)).select(*ss.FACT_SCHEMA.fieldNames())
+    stored = materialized(spark, "fct_trips", inputs, lambda: built_fact(spark, base), model_version())
+    return stored.select(*ss.FACT_SCHEMA.fieldNames())
 
 
 def mart(spark: SparkSession, base: str) -> DataFrame:
     """The monthly mart for reports, stored once per state of the raw feeds."""
     inputs = [table_path(base, t) for t in FACT_INPUTS]
     return materialized(
-        spark, "fct_monthly_zone_revenue", inputs, lambda: ss.monthly_zone_revenue(fact(spark, base))
+        spark, "fct_monthly_zone_revenue", inputs, lambda: ss.monthly_zone_revenue(fact(spark, base)), model_version()
     ).select(*ss.MART_COLUMNS)
 
 
@@ -217,8 +231,6 @@ WITH stg_green AS (
   FROM yellow_tripdata WHERE VendorID IS NOT NULL
 ), unioned AS (
   SELECT * FROM stg_green UNION ALL SELECT * FROM stg_yellow
-), coded AS (
-  SELECT * REPLACE (COALESCE(payment_type, 0) AS payment_type) FROM unioned
 ), ranked AS (
   SELECT *, row_number() OVER (
       PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
@@ -227,16 +239,16 @@ WITH stg_green AS (
                trip_type NULLS LAST, fare_amount NULLS LAST, extra NULLS LAST, mta_tax NULLS LAST,
                tip_amount NULLS LAST, tolls_amount NULLS LAST, improvement_surcharge NULLS LAST,
                total_amount NULLS LAST, payment_type NULLS LAST) AS rn
-  FROM coded
+  FROM unioned
 ), clean AS (
   SELECT md5(concat_ws('|',
            COALESCE(length(CAST(r.vendor_id AS VARCHAR)) || ':' || CAST(r.vendor_id AS VARCHAR), '~'),
            COALESCE(length(CAST(r.pickup_datetime AS VARCHAR)) || ':' || CAST(r.pickup_datetime AS VARCHAR), '~'),
            COALESCE(length(CAST(r.pickup_location_id AS VARCHAR)) || ':' || CAST(r.pickup_location_id AS VARCHAR), '~'),
            COALESCE(length(r.service_type) || ':' || r.service_type, '~'))) AS trip_id,
-         r.* EXCLUDE (rn),
+         r.* EXCLUDE (rn) REPLACE (COALESCE(r.payment_type, 0) AS payment_type),
          COALESCE(p.description, 'Unknown') AS payment_type_description
-  FROM ranked r LEFT JOIN payment_type_lookup p ON r.payment_type = p.payment_type
+  FROM ranked r LEFT JOIN payment_type_lookup p ON COALESCE(r.payment_type, 0) = p.payment_type
   WHERE rn = 1
 ), fact AS (
   SELECT c.*, pz.borough AS pickup_borough, pz.zone AS pickup_zone,

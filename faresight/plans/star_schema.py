@@ -191,11 +191,11 @@ def clean_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
 
     The key is (vendor, pickup time, pickup zone, service), NULLs equal.
     The survivor has the earliest drop-off (NULL last), then the smallest
-    remaining columns in schema order. A NULL payment code becomes 0; an
-    unknown code keeps its value and is labelled ``Unknown``.
+    remaining columns in schema order, NULLs last. Then a NULL payment code
+    becomes 0; an unknown code keeps its value and is labelled ``Unknown``.
     """
-    coded = trips.withColumn("payment_type", fill_default("payment_type", 0))
-    deduped = keep_first(coded, TRIP_KEY, [("dropoff_datetime", "asc")])
+    deduped = keep_first(trips, TRIP_KEY, [("dropoff_datetime", "asc")])
+    deduped = deduped.withColumn("payment_type", fill_default("payment_type", 0))
     labelled = left_lookup(
         deduped,
         payment_types,

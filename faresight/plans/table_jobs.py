@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 
 from faresight.functions.expressions import ntz_literal
 from faresight.session import job_dir
-from faresight.sources.tables import read_table
+from faresight.sinks.materialized import materialized
+from faresight.sources.tables import read_table, table_path
 
 
 def partition_cluster_write(df: DataFrame, path: str, time_col: str, date_col: str, cluster_col: str) -> DataFrame:
     """Store ``df`` partitioned by the date of ``time_col``, rows ordered by ``cluster_col``.
 
-    Rows are range-partitioned on (date, cluster column) before writing, so
-    a date holding a large share of the rows is split over several tasks and
-    files; each file is sorted by the cluster column and covers a narrow
+    Rows are range-partitioned on (date, cluster column, time) before writing,
+    so a date or cluster value holding a large share of the rows is split over
+    several tasks and files; each file is sorted by the cluster column and covers a narrow
     range of it, which Parquet min/max statistics use to skip row groups.
     """
     dated = df.withColumn(date_col, F.to_date(F.col(time_col)))
     (
-        dated.repartitionByRange(date_col, cluster_col)
+        dated.repartitionByRange(date_col, cluster_col, time_col)
         .sortWithinPartitions(date_col, cluster_col)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(date_col)
         .parquet(path)
     )
@@ -67,10 +69,17 @@ def active_vendors_range(
 ) -> DataFrame:
     """Distinct yellow vendors with drop-offs in ``[lo, hi]``, answered from the
     date-partitioned copy (reading only the range's partitions); the plain
-    table gives the same rows. A date as ``hi`` means midnight of that day."""
+    table gives the same rows. The copy is stored once per state of the raw
+    table. A date as ``hi`` means midnight of that day."""
     if not isinstance(hi, dt.datetime):
         hi = dt.datetime.combine(hi, dt.time())
-    partitioned = partition_cluster_rewrite(spark, base)
+    partitioned = materialized(
+        spark,
+        "yellow_by_dropoff_date",
+        [table_path(base, "yellow_tripdata")],
+        lambda: read_table(spark, base, "yellow_tripdata"),
+        write=lambda df, path: partition_cluster_write(df, path, "tpep_dropoff_datetime", "dropoff_date", "VendorID"),
+    )
     return active_vendors(partitioned, lo, hi, "dropoff_date")
 
 
@@ -92,18 +101,12 @@ def file_period(filename_col: str = "filename"):
 def export_period(df: DataFrame, root: str, period: str, period_col: str = "month") -> DataFrame:
     """Write one period's rows under ``{root}/{period_col}={period}``.
 
-    Dynamic partition overwrite replaces that period's folder only; other
-    periods' folders are left as they are. Returns the folder read back.
+    Only that period's folder is replaced, also by no rows; other periods'
+    folders are left as they are. Returns the folder read back.
     """
-    labelled = df.withColumn(period_col, F.lit(period))
-    (
-        labelled.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(period_col)
-        .parquet(root)
-    )
-    spark = df.sparkSession
-    back = spark.read.option("basePath", root).parquet(f"{root}/{period_col}={period}")
+    folder = f"{root}/{period_col}={period}"
+    df.drop(period_col).write.mode("overwrite").parquet(folder)
+    back = df.sparkSession.read.option("basePath", root).parquet(folder)
     return back.withColumn(period_col, F.col(period_col).cast("string"))
 
 

@@ -50,6 +50,15 @@ def in_window(col: str, start: dt.datetime, end: dt.datetime):
     return (F.col(col) >= ntz_literal(start)) & (F.col(col) < ntz_literal(end))
 
 
+def picked_up_in(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Raw rows picked up in ``[start, end)``, filtered on the stored columns so that the scan can skip."""
+    first, *others = [c for c in ("tpep_pickup_datetime", "lpep_pickup_datetime") if c in raw.columns]
+    inside = in_window(first, start, end)
+    for other in others:
+        inside = inside | (F.col(first).isNull() & in_window(other, start, end))
+    return raw.where(inside)
+
+
 def windowed_trips(raw: DataFrame, payments: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Trips picked up in ``[start, end)`` with a payment name, one per trip.
 
@@ -58,7 +67,7 @@ def windowed_trips(raw: DataFrame, payments: DataFrame, start: dt.datetime, end:
     smallest payment name, NULLs last. NULL, NaN or unknown codes give a
     NULL name.
     """
-    trips = unify_fleet_columns(raw).where(in_window("pickup_datetime", start, end))
+    trips = unify_fleet_columns(picked_up_in(raw, start, end))
     named = left_lookup(
         trips.select(
             "pickup_datetime",
@@ -200,7 +209,7 @@ def validated_trips(
     extraction of each trip.
     """
     lo, hi = month_bounds(start, end)
-    trips = unify_fleet_columns(raw).where(in_window("pickup_datetime", lo, hi))
+    trips = unify_fleet_columns(picked_up_in(raw, lo, hi))
     shaped = trips.select(
         F.col("pickup_datetime").alias("pickup_time"),
         F.col("dropoff_datetime").alias("dropoff_time"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faresight.functions.expressions import ntz_literal
+from faresight.functions.expressions import ntz_literal, wall_micros
 
 
 class DataTestFailure(RuntimeError):
@@ -102,7 +102,7 @@ def freshness(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    age = F.timestamp_diff("MICROSECOND", F.col("max_pickup"), ntz_literal(now)) / F.lit(3_600_000_000.0)
+    age = (wall_micros(ntz_literal(now)) - wall_micros("max_pickup")) / F.lit(3_600_000_000.0)
     warn_h = warn_after.total_seconds() / 3600
     error_h = error_after.total_seconds() / 3600
     return out.withColumn("age_hours", age).withColumn(

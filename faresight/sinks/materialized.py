@@ -33,14 +33,26 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def materialized(
-    spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]
+    spark: SparkSession,
+    name: str,
+    inputs: Sequence[str],
+    build: Callable[[], DataFrame],
+    version: str = "1",
+    write: Callable[[DataFrame, str], object] | None = None,
 ) -> DataFrame:
     """The stored result of ``build()`` for the current state of ``inputs``.
 
+    ``version`` names the state of the model's definition, so that results of
+    an older one aren't read. ``write`` stores a frame under a path in a layout
+    of its own.
+
     The first call for a given input state writes the result; a write that
     did not finish (no success marker) is redone. Later calls read it.
     """
-    path = f"{shared_dir(spark)}/faresight/materialized/{name}-{input_fingerprint(spark, inputs)}"
+    path = f"{shared_dir(spark)}/faresight/materialized/{name}-{version}-{input_fingerprint(spark, inputs)}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+        if write:
+            write(build(), path)
+        else:
+            build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faresight.functions.expressions import ntz_literal
-from faresight.session import path_exists, remove_own_path
+from faresight.session import hadoop_fs, path_exists, remove_own_path
+from faresight.sources.files import common_type
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -29,39 +30,69 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table has any file or partition; one stored without rows may have none."""
+    if not path_exists(spark, path):
+        return False
+    fs, folder = hadoop_fs(spark, path)
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table; without any file yet, no rows of the given schema."""
+    if table_exists(spark, path):
+        return spark.read.option("mergeSchema", True).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` in place of the table's old contents and read it back."""
-    writer = df.write.mode("overwrite")
+    # Static, whatever the session says: a partition without new rows must go too.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_stored(df.sparkSession, path, df.schema)
 
 
 def align_to(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Select ``df`` in a target's column order and types; absent columns are NULL."""
-    have = set(df.columns)
+    have = {c.lower() for c in df.columns}
     return df.select(
-        *[(F.col(n) if n in have else F.lit(None)).cast(t).alias(n) for n, t in columns]
+        *[(F.col(n) if n.lower() in have else F.lit(None)).cast(t).alias(n) for n, t in columns]
     )
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a batch, matched to the stored table's columns by name.
 
-    The first append creates the table. A column the batch lacks is NULL.
-    Appending the same batch twice stores it twice, by design.
+    The first append creates the table. A column the batch lacks is NULL, and
+    so is a new column in the stored rows. Values are never cast to a narrower
+    type: where the batch has the wider one, the stored table is rewritten
+    with it first. Appending the same batch twice stores it twice, by design.
     """
     spark = df.sparkSession
     batch = df
-    if path_exists(spark, path):
-        target = spark.read.parquet(path)
-        batch = align_to(df, target.dtypes)
+    if table_exists(spark, path):
+        stored = spark.read.option("mergeSchema", True).parquet(path)
+        came = {n.lower(): t for n, t in df.dtypes}
+        kept = [(n, t if n in partition_by else common_type([t, came.get(n.lower(), t)])) for n, t in stored.dtypes]
+        if kept != stored.dtypes:
+            _rewrite(align_to(stored, kept), path, partition_by)
+        have = {n.lower() for n, _ in kept}
+        batch = align_to(df, kept + [(n, t) for n, t in df.dtypes if n.lower() not in have])
     writer = batch.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return read_stored(spark, path, batch.schema)
+
+
+def _rewrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace a table by rows computed from itself, through a copy beside it."""
+    copy = f"{path.rstrip('/')}-copy-{uuid.uuid4().hex[:12]}"
+    replace_table(replace_table(df, copy, partition_by), path, partition_by)
+    remove_own_path(df.sparkSession, copy)
 
 
 def _staging_path(path: str) -> str:
@@ -164,16 +195,17 @@ def rewrite_window(
         F.raise_error(F.lit(f"new rows fall outside the window [{start}, {end})")),
     ).otherwise(F.col(ts_col))
     batch = new_rows.withColumn(ts_col, guarded).withColumn(partition_col, F.to_date(F.col(ts_col)))
-    if not path_exists(spark, path):
-        return replace_table(batch, path, [partition_col])
+    if not table_exists(spark, path):
+        _write_new_partitions(batch, path, partition_col, [ts_col])
+        return read_stored(spark, path, batch.schema)
     dates = window_dates(start, end)
     old = spark.read.parquet(path)
     if not _any_partition_exists(spark, path, partition_col, dates):
-        _write_new_partitions(batch.select(*old.columns), path, partition_col)
+        _write_new_partitions(batch.select(*old.columns), path, partition_col, [ts_col])
         return spark.read.parquet(path)
     kept = old.where(F.col(partition_col).isin(dates)).where(~in_window | F.col(ts_col).isNull())
     combined = kept.unionByName(batch.select(*old.columns))
-    replace_partitions(spark, path, combined, partition_col, dates)
+    replace_partitions(spark, path, combined, partition_col, dates, [ts_col])
     return spark.read.parquet(path)
 
 
@@ -190,8 +222,9 @@ def rewrite_dates(
         F.raise_error(F.lit("new rows fall outside the dates being replaced")),
     ).otherwise(F.col(date_col))
     new_rows = new_rows.withColumn(date_col, guarded)
-    if not path_exists(spark, path):
-        return replace_table(new_rows, path, [date_col])
+    if not table_exists(spark, path):
+        _write_new_partitions(new_rows, path, date_col)
+        return read_stored(spark, path, new_rows.schema)
     old = spark.read.parquet(path)
     if not _any_partition_exists(spark, path, date_col, dates):
         _write_new_partitions(new_rows.select(*old.columns), path, date_col)
@@ -215,11 +248,9 @@ def upsert(
     are added to the table, NULL in old rows; no column is removed.
     """
     spark = batch.sparkSession
-    if not path_exists(spark, path):
-        finer = list(sort_within) or list(keys)[:1]
-        data = batch.repartitionByRange(partition_col, *finer).sortWithinPartitions(partition_col, *finer)
-        data.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return spark.read.parquet(path)
+    if not table_exists(spark, path):
+        _write_new_partitions(batch, path, partition_col, sort_within or list(keys)[:1])
+        return read_stored(spark, path, batch.schema)
     affected = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not affected:
         return spark.read.option("mergeSchema", "true").parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -167,13 +168,16 @@ def fetch_books(
     batch_size: int = 50,
     transport: Transport = http_transport,
     jscmd: str = "data",
+    attempts: int = 3,
+    pause: float = 0.5,
 ) -> DataFrame:
     """Fetch book records for a column ``bibkey`` of keys; keep status and whole body.
 
     Keys are sent ``batch_size`` per request from the executors, one
     request at a time per task, so the number of concurrent requests equals
-    the number of partitions of ``keys``. A failed request yields a row with
-    the error and no body rather than failing the job.
+    the number of partitions of ``keys``. A request that is refused for now
+    (429, 5xx) is sent up to ``attempts`` times, ``pause`` seconds apart. A failed
+    request yields a row with the error and no body rather than failing the job.
     """
 
     # Ship this module's code with the task, so executors need not have the
@@ -188,7 +192,11 @@ def fetch_books(
                 chunk = ",".join(values[i : i + batch_size])
                 at = dt.datetime.now()
                 try:
-                    status, body = transport(endpoint, {"bibkeys": chunk, "format": "json", "jscmd": jscmd})
+                    for attempt in range(1, attempts + 1):
+                        status, body = transport(endpoint, {"bibkeys": chunk, "format": "json", "jscmd": jscmd})
+                        if attempt == attempts or (status != 429 and status < 500):
+                            break
+                        time.sleep(pause)
                     rows.append((chunk, at, status, body, None))
                 except Exception as err:
                     rows.append((chunk, at, None, None, f"{type(err).__name__}: {err}"))

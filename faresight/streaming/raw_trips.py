@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faresight.operators.lookups import bounded_broadcast
 from faresight.plans.windowed import daily_payment_report, unify_fleet_columns
 from faresight.session import remove_own_path
 from faresight.sinks.tables import rewrite_dates, upsert
@@ -160,7 +159,7 @@ def daily_payment_report_stream(
     report only for the dates those trips fall on.
     """
     named = unify_fleet_columns(stream).where(F.col("pickup_datetime").isNotNull())
-    lookup = bounded_broadcast(payments.select(F.col("payment_type_id").cast("double").alias("__pid"), "payment_type_name"))
+    lookup = payments.select(F.col("payment_type_id").cast("double").alias("__pid"), "payment_type_name")
     named = named.join(lookup, F.col("payment_type").cast("double") == F.col("__pid"), "left")
     shaped = named.select(
         "pickup_datetime",

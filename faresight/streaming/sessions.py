@@ -10,8 +10,8 @@ next when the pause between them is at most thirty minutes.
 
 The stored table is partitioned by a hash bucket of the base; a batch
 rewrites only the buckets of its bases. Every row carries the id of the
-batch that last wrote it, so a batch replayed after a failure is detected
-and skipped.
+batch that last wrote it. A batch replayed after a failure skips the buckets
+that already hold its id and redoes the others.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faresight.functions.expressions import wall_micros
 from faresight.plans.analytics import base_sessions
 from faresight.session import path_exists
 from faresight.sinks.tables import replace_partitions
@@ -31,7 +32,7 @@ SESSION_COLUMNS = ("base", "session_start", "session_end", "trips")
 def merge_sessions(intervals: DataFrame) -> DataFrame:
     """Merge (base, session_start, session_end, trips) intervals less than or
     exactly thirty minutes apart; trips add up."""
-    length = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end"))
+    length = wall_micros("session_end") - wall_micros("session_start")
     gap = F.make_interval(secs=((length + F.lit(GAP_MICROS)) / F.lit(1_000_000)).cast("decimal(18,6)"))
     merged = intervals.groupBy("base", F.session_window("session_start", gap).alias("w")).agg(
         F.min("session_start").alias("session_start"),
@@ -57,9 +58,10 @@ def fold_batch(batch: DataFrame, batch_id: int, table: str) -> None:
 def _fold(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
     exists = path_exists(spark, table)
-    if exists and spark.read.parquet(table).where(F.col("batch_id") == batch_id).limit(1).count():
-        return
     new = base_sessions(batch)
+    if exists:
+        written = spark.read.parquet(table).where(F.col("batch_id") == batch_id).select("bucket").distinct()
+        new = new.where(~_bucket().isin([r[0] for r in written.collect()]))
     buckets = [r[0] for r in new.select(_bucket().alias("b")).distinct().collect()]
     if not buckets:
         return
