@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from faresight.llm.frames import WorkTables, map_batches
 from faresight.sources.tables import read_table
 
+#: Most vectors, and about the most queries, that one comparison holds in memory.
+BLOCK_ROWS = 50_000
+
 
 class Node(NamedTuple):
     """An inner node: the centres of its children and their places; a negative place is a leaf."""
@@ -125,14 +128,16 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest(
-    vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97, most_sampled: int = 20_000, leaf_rows: int = 250
+    vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97, most_sampled: int = 20_000, leaf_rows: int | None = None
 ) -> DataFrame:
     """The ``k`` nearest other vectors of every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``is_query`` is a condition on ``id``. Equal scores go to the smaller id. Equal vectors are
     one entry that keeps its ``k + 1`` smallest ids, which is all that a result can name, so
-    copies cost nothing. A leaf with many vectors is searched in blocks by several tasks. The
-    sample holds at most ``most_sampled`` vectors.
+    copies cost nothing. A leaf holds up to ``leaf_rows`` vectors, by default four times the
+    root of their number, so that the leaves to visit grow more slowly than the table. A leaf
+    with many vectors or queries is searched in blocks by several tasks. The sample holds at
+    most ``most_sampled`` vectors.
     """
     spark = vectors.sparkSession
     work, lasting = (WorkTables(spark, f"vector-search-{n}") for n in ("work", "result"))
@@ -142,6 +147,7 @@ def nearest(
         rows.withColumn("n", first_ids).where(F.col("n") <= k + 1)
         .groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")).withColumn("entry", F.col("ids")[0]))
     total = entries.count()
+    leaf_rows = leaf_rows or max(50, int(4 * total**0.5))
     sample = entries.orderBy(F.xxhash64("entry"), "entry").limit(most_sampled).select("vector").toArrow()["vector"]
     sample = unit(_matrix(sample.combine_chunks())) if total else np.zeros((0, 1))
     tree = Tree(sample, max(10, leaf_rows * len(sample) // max(1, total)))
@@ -156,7 +162,7 @@ def nearest(
     sizes = np.zeros(tree.leaves, np.int64)
     for r in placed.groupBy("leaf").count().collect():  # one row for each leaf of the bounded tree
         sizes[r["leaf"]] = r["count"]
-    blocks = np.maximum(1, -(-sizes // (8 * leaf_rows)))
+    blocks = np.maximum(1, -(-sizes // min(8 * leaf_rows, BLOCK_ROWS)))
 
     def to_visit(batch: pa.RecordBatch) -> dict:
         owner, leaves, parts = [], [], []
@@ -177,9 +183,13 @@ def nearest(
         entries.select("vector", F.col("entry").alias("query")), "vector").select("query_id", "query"))
     queries = entries.join(asked.select(F.col("query").alias("entry")).distinct(), "entry").select(
         F.col("entry").alias("query"), "vector")
-    visited = map_batches(queries, to_visit, "query long, vector array<double>, leaf long, block long")
+    # Queries meet a block in turns of bounded size, each with a copy of the block.
+    turns = -(-asked.count() // BLOCK_ROWS) or 1
+    visited = map_batches(queries, to_visit, "query long, vector array<double>, leaf long, block long").withColumn(
+        "turn", F.pmod(F.xxhash64("query"), F.lit(turns)).cast("int"))
     block_of = F.element_at(F.lit(blocks.tolist()), (F.col("leaf") + 1).cast("int"))
-    blocked = placed.withColumn("block", F.pmod(F.xxhash64("entry"), block_of))
+    blocked = placed.withColumn("block", F.pmod(F.xxhash64("entry"), block_of)).withColumn(
+        "turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         """Best entries of a block for every query that visits it."""
@@ -199,7 +209,7 @@ def nearest(
         return pa.table({"query": pa.array(found["query"], pa.int64()), "entry": pa.array(found["entry"], pa.int64()),
                          "score": pa.array(found["score"], pa.float64())})
 
-    hits = visited.groupBy("leaf", "block").cogroup(blocked.groupBy("leaf", "block")).applyInArrow(
+    hits = visited.groupBy("leaf", "block", "turn").cogroup(blocked.groupBy("leaf", "block", "turn")).applyInArrow(
         compare, "query long, entry long, score double")
     order = [F.desc("score"), F.asc("vec_id")]
     hits = hits.join(entries.select("entry", "ids"), "entry").select("query", "score", F.explode("ids").alias("vec_id"))
