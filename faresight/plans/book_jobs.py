@@ -31,10 +31,14 @@ def book_authors_normalize(spark: SparkSession, base: str) -> DataFrame:
     return replace_table(bk.book_authors(parsed), f"{root}/books__authors")
 
 
-def book_catalog_load(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild the catalog (latest record per ISBN) and its child tables from scratch."""
+def book_catalog_load(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Rebuild the catalog (latest record per ISBN) and its child tables from scratch.
+
+    They replace those that an earlier run stored below ``root``; without it, the
+    run gets a folder of its own.
+    """
     catalog, authors, publishers = bk.book_catalog(_parsed(spark, base))
-    root = job_dir(spark, "book_catalog_load")
+    root = root or job_dir(spark, "book_catalog_load")
     replace_table(authors, f"{root}/book_catalog__authors")
     replace_table(publishers, f"{root}/book_catalog__publishers")
     return replace_table(catalog, f"{root}/book_catalog")

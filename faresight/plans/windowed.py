@@ -255,26 +255,35 @@ def validated_trips(
 
 
 # ------------------------------------------------------------ runnable jobs
+# Each keeps its tables below ``root``, where later runs meet them; without it, a run gets a folder of its own.
 
 DEFAULT_WINDOW = (dt.datetime(2019, 1, 1), dt.datetime(2019, 4, 1))
 DEFAULT_RUN_TIME = dt.datetime(2021, 1, 1)
 
 
 def windowed_staging(
-    spark: SparkSession, base: str, start: dt.datetime = DEFAULT_WINDOW[0], end: dt.datetime = DEFAULT_WINDOW[1]
+    spark: SparkSession,
+    base: str,
+    start: dt.datetime = DEFAULT_WINDOW[0],
+    end: dt.datetime = DEFAULT_WINDOW[1],
+    root: str | None = None,
 ) -> DataFrame:
     """Stage the raw table's trips of ``[start, end)`` into a date-partitioned table."""
-    root = job_dir(spark, "windowed_staging")
+    root = root or job_dir(spark, "windowed_staging")
     return stage_window(
         read_table(spark, base, "trips_raw"), read_table(spark, base, "payment_lookup"), f"{root}/staging_trips", start, end
     )
 
 
 def daily_payment_report_job(
-    spark: SparkSession, base: str, start: dt.datetime = DEFAULT_WINDOW[0], end: dt.datetime = DEFAULT_WINDOW[1]
+    spark: SparkSession,
+    base: str,
+    start: dt.datetime = DEFAULT_WINDOW[0],
+    end: dt.datetime = DEFAULT_WINDOW[1],
+    root: str | None = None,
 ) -> DataFrame:
     """Stage the window, then rewrite its dates in the stored daily payment report."""
-    root = job_dir(spark, "daily_payment_report")
+    root = root or job_dir(spark, "daily_payment_report")
     staged = stage_window(
         read_table(spark, base, "trips_raw"), read_table(spark, base, "payment_lookup"), f"{root}/staging_trips", start, end
     )
@@ -287,6 +296,7 @@ def validated_trips_job(
     start: dt.datetime = dt.datetime(2019, 1, 15),
     end: dt.datetime = dt.datetime(2019, 3, 10),
     now: dt.datetime = DEFAULT_RUN_TIME,
+    root: str | None = None,
 ) -> DataFrame:
     """Strictly staged trips of the months the window touches, rewritten in a stored table."""
     lo, hi = month_bounds(start, end)
@@ -298,7 +308,7 @@ def validated_trips_job(
         end,
         now,
     )
-    table = f"{job_dir(spark, 'validated_trips')}/validated_trips"
+    table = f"{root or job_dir(spark, 'validated_trips')}/validated_trips"
     stored = rewrite_window(rows, table, "pickup_time", "pickup_date", lo, hi)
     return stored.where(in_window("pickup_time", lo, hi)).select(*VALIDATED_COLUMNS)
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,6 +161,13 @@ def _write_new_partitions(rows: DataFrame, path: str, partition_col: str, sort_w
     )
 
 
+def _as_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` in the stored table's column order; a column that the table lacks is an error, not a loss."""
+    if unknown := set(rows.columns) - set(stored.columns):
+        raise ValueError(f"the stored table has no columns {sorted(unknown)}")
+    return rows.select(*stored.columns)
+
+
 def window_dates(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
     """Calendar dates touched by the half-open window ``[start, end)``."""
     last = (end - dt.timedelta(microseconds=1)).date()
@@ -201,10 +208,10 @@ def rewrite_window(
     dates = window_dates(start, end)
     old = spark.read.parquet(path)
     if not _any_partition_exists(spark, path, partition_col, dates):
-        _write_new_partitions(batch.select(*old.columns), path, partition_col, [ts_col])
+        _write_new_partitions(_as_stored(batch, old), path, partition_col, [ts_col])
         return spark.read.parquet(path)
     kept = old.where(F.col(partition_col).isin(dates)).where(~in_window | F.col(ts_col).isNull())
-    combined = kept.unionByName(batch.select(*old.columns))
+    combined = kept.unionByName(_as_stored(batch, old))
     replace_partitions(spark, path, combined, partition_col, dates, [ts_col])
     return spark.read.parquet(path)
 
@@ -227,9 +234,9 @@ def rewrite_dates(
         return read_stored(spark, path, new_rows.schema)
     old = spark.read.parquet(path)
     if not _any_partition_exists(spark, path, date_col, dates):
-        _write_new_partitions(new_rows.select(*old.columns), path, date_col)
+        _write_new_partitions(_as_stored(new_rows, old), path, date_col)
         return spark.read.parquet(path)
-    replace_partitions(spark, path, new_rows.select(*old.columns), date_col, dates)
+    replace_partitions(spark, path, _as_stored(new_rows, old), date_col, dates)
     return spark.read.parquet(path)
 
 
@@ -258,17 +265,52 @@ def upsert(
         _write_new_partitions(batch, path, partition_col, sort_within or list(keys)[:1])
         return spark.read.option("mergeSchema", "true").parquet(path)
     old = spark.read.option("mergeSchema", "true").parquet(path)
-    scoped = old.where(F.col(partition_col).isin([a for a in affected if a is not None]))
-    if None in affected:
-        scoped = old.where(
-            F.col(partition_col).isin([a for a in affected if a is not None]) | F.col(partition_col).isNull()
-        )
-    kept = _anti_null_safe(scoped, batch.select(*keys), keys)
+    kept = _anti_null_safe(old.where(_one_of(partition_col, affected)), batch.select(*keys), keys)
     combined = kept.unionByName(batch, allowMissingColumns=True)
     replace_partitions(spark, path, combined, partition_col, affected, sort_within)
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def _one_of(col: str, values: Iterable) -> Column:
+    """Whether a column holds one of the values, of which one may be ``None``; never NULL."""
+    found = F.col(col).isNotNull() & F.col(col).isin([v for v in values if v is not None])
+    return found | F.col(col).isNull() if None in values else found
+
+
+def fold_partitions(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    partition_col: str,
+    combine: Callable[[DataFrame], DataFrame],
+    sort_within: Sequence[str] = (),
+) -> list:
+    """Fold one micro-batch of a stream into the stored partitions that it touches.
+
+    ``combine`` reduces stored and new rows together to the rows to store. These
+    carry the id of the batch that wrote them: a batch replayed after a failure
+    skips the partitions that already hold its id and redoes the others, so even
+    counts stay right. Returns the values of all partitions touched.
+    """
+    spark = batch.sparkSession
+    batch.persist()
+    try:
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        stamp = F.lit(batch_id).cast("bigint")
+        if not table_exists(spark, path):
+            if touched:
+                _write_new_partitions(combine(batch).withColumn("batch_id", stamp), path, partition_col, sort_within)
+            return touched
+        stored = spark.read.parquet(path).where(_one_of(partition_col, touched))
+        done = {r[0] for r in stored.where(F.col("batch_id") == stamp).select(partition_col).distinct().collect()}
+        if pending := [v for v in touched if v not in done]:
+            rows = batch.unionByName(stored.drop("batch_id")).where(_one_of(partition_col, pending))
+            replace_partitions(spark, path, combine(rows).withColumn("batch_id", stamp), partition_col, pending, sort_within)
+        return touched
+    finally:
+        batch.unpersist()
+
+
 def _anti_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key (NULLs equal) does not occur in ``right``."""
     r = right.select(*[F.col(k).alias(f"__k_{k}") for k in keys])

@@ -1,27 +1,27 @@
 """Streaming jobs over arriving raw trip files.
 
 Every job reads new files from a landing folder, keeps its source progress
-(and aggregation state) in a checkpoint folder, and leaves its result in a
-stored table. Stateful jobs run an aggregation in update mode and merge the
-changed keys into the stored table by replacing them, which is idempotent:
-a micro-batch replayed after a failure writes the same rows again. A
-restart resumes from the checkpoint; nothing is counted twice.
-
-The aggregations keep one state row per key without a watermark, because
-late rows (even weeks late) must still update their key. State therefore
-grows with the number of distinct keys, not with the number of rows; on a
-cluster use the RocksDB state store for it.
+in a checkpoint folder, and leaves its result in a stored table. A restart
+resumes from the checkpoint; nothing is counted twice.
+
+Jobs that keep one row per trip hold no streaming state: each micro-batch is
+folded into the stored partitions of its pickup dates, which know the batch
+that last wrote them. Only the hourly counts are a stateful aggregation. It
+has no watermark, because rows that are weeks late must still count, and keeps
+one state row per hour and zone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faresight.plans.windowed import daily_payment_report, unify_fleet_columns
 from faresight.session import remove_own_path
-from faresight.sinks.tables import rewrite_dates, upsert
+from faresight.sinks.tables import fold_partitions, read_stored, rewrite_dates, upsert
 
 
 def raw_trip_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -78,6 +78,35 @@ def _stateful(stream_agg: DataFrame, table: str, checkpoint: str, keys: list[str
     return stream_agg.sparkSession.read.parquet(table).drop(partition_col)
 
 
+def _dated(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("pickup_date", F.to_date("pickup_datetime"))
+
+
+def _fold_stream(
+    trips: DataFrame,
+    table: str,
+    checkpoint: str,
+    combine: Callable[[DataFrame], DataFrame],
+    after: Callable[[SparkSession, list], None] | None = None,
+) -> DataFrame:
+    """Fold arriving trips into a table by pickup date; ``after`` gets the dates of each micro-batch."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        dates = fold_partitions(batch, batch_id, table, "pickup_date", lambda rows: _dated(combine(rows)), ["pickup_datetime"])
+        if after and dates:
+            after(batch.sparkSession, dates)
+
+    _run(_dated(trips).writeStream.foreachBatch(fold), checkpoint)
+    return read_stored(trips.sparkSession, table, combine(trips).schema).drop("pickup_date", "batch_id")
+
+
+def _smallest(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the smallest by the ``order`` columns, NULLs last."""
+    fields = [x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    best = rows.groupBy(*key).agg(F.min(F.struct(*fields)).alias("best"))
+    return best.select(*key, *(F.col(f"best.{c}").alias(c) for c in order))
+
+
 def hourly_zone_counts(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Pickups per hour-aligned window and pickup zone; late rows update their window."""
     trips = unify_fleet_columns(stream).where(F.col("pickup_datetime").isNotNull())
@@ -111,11 +140,17 @@ DEDUP_KEY = [
 
 def trip_dedup(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Each distinct trip once, with its first extraction time and number of copies."""
-    trips = unify_fleet_columns(stream)
-    agg = trips.groupBy(*DEDUP_KEY).agg(
-        F.min("extracted_at").alias("first_extracted_at"), F.count(F.lit(1)).alias("copies")
+    trips = unify_fleet_columns(stream).select(
+        *DEDUP_KEY, F.col("extracted_at").alias("first_extracted_at"), F.lit(1).cast("bigint").alias("copies")
+    )
+    return _fold_stream(
+        trips,
+        table,
+        checkpoint,
+        lambda rows: rows.groupBy(*DEDUP_KEY).agg(
+            F.min("first_extracted_at").alias("first_extracted_at"), F.sum("copies").alias("copies")
+        ),
     )
-    return _stateful(agg.withColumn("pickup_date", F.to_date("pickup_datetime")), table, checkpoint, DEDUP_KEY, "pickup_date")
 
 
 UPSERT_KEY = ["vendorid", "pickup_datetime", "pulocationid", "service_type"]
@@ -137,12 +172,7 @@ def trip_upsert(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
         F.col("fare_amount").cast("double").alias("fare_amount"),
         F.col("total_amount").cast("double").alias("total_amount"),
     )
-    fields = []
-    for i, c in enumerate(UPSERT_ORDER):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(c)]
-    best = shaped.groupBy(*UPSERT_KEY).agg(F.min(F.struct(*fields)).alias("b"))
-    out = best.select(*UPSERT_KEY, *[F.col(f"b.{c}").alias(c) for c in UPSERT_ORDER])
-    return _stateful(out.withColumn("pickup_date", F.to_date("pickup_datetime")), table, checkpoint, UPSERT_KEY, "pickup_date")
+    return _fold_stream(shaped, table, checkpoint, lambda rows: _smallest(rows, UPSERT_KEY, UPSERT_ORDER))
 
 
 REPORT_KEY = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount"]
@@ -153,10 +183,9 @@ def daily_payment_report_stream(
 ) -> DataFrame:
     """Keep the daily fleet-by-payment report current while trips arrive.
 
-    Trips are deduplicated across the whole stream (state: one survivor per
-    trip key, the smallest fleet then payment name). Each micro-batch
-    replaces the changed trips in a stored trips table and recomputes the
-    report only for the dates those trips fall on.
+    Trips are deduplicated across the whole stream: of each trip, the stored
+    trips table keeps the smallest fleet, then payment name. Each micro-batch
+    recomputes the report only for the dates its trips fall on.
     """
     named = unify_fleet_columns(stream).where(F.col("pickup_datetime").isNotNull())
     lookup = payments.select(F.col("payment_type_id").cast("double").alias("__pid"), "payment_type_name")
@@ -170,31 +199,12 @@ def daily_payment_report_stream(
         "taxi_type",
         "payment_type_name",
     )
-    best = shaped.groupBy(*REPORT_KEY).agg(
-        F.min(
-            F.struct(
-                F.col("taxi_type").isNull().alias("n0"),
-                "taxi_type",
-                F.col("payment_type_name").isNull().alias("n1"),
-                "payment_type_name",
-            )
-        ).alias("b")
-    )
-    survivors = best.select(*REPORT_KEY, "b.taxi_type", "b.payment_type_name").withColumn(
-        "trip_date", F.to_date("pickup_datetime")
-    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows, staged = _stage_batch(batch, trips_table, batch_id)
-        dates = [r[0] for r in rows.select("trip_date").distinct().collect()]
-        if dates:
-            upsert(rows, trips_table, REPORT_KEY, "trip_date")
-            spark = batch.sparkSession
-            stored = spark.read.parquet(trips_table).where(F.col("trip_date").isin(dates))
-            rewrite_dates(daily_payment_report(stored), report_table, "trip_date", dates)
-        remove_own_path(batch.sparkSession, staged)
+    def report(spark: SparkSession, dates: list) -> None:
+        stored = spark.read.parquet(trips_table).where(F.col("pickup_date").isin(dates))
+        rewrite_dates(daily_payment_report(stored), report_table, "trip_date", dates)
 
-    _run(survivors.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    _fold_stream(shaped, trips_table, checkpoint, lambda rows: _smallest(rows, REPORT_KEY, ["taxi_type", "payment_type_name"]), report)
     return stream.sparkSession.read.parquet(report_table).select(
         "trip_date", "taxi_type", "payment_type", "trip_count", "total_fare", "avg_fare"
     )

@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from faresight.functions.expressions import duration_minutes, duration_seconds
 from faresight.plans import ingest_jobs as ij
 from faresight.plans import star_schema as ss
 from faresight.plans.analytics import seasonal_forecast
+from faresight.plans.book_jobs import book_catalog_load
 from faresight.plans.table_jobs import export_period
-from faresight.sinks.tables import append_table, replace_table, rewrite_window
+from faresight.sinks.tables import append_table, fold_partitions, replace_table, rewrite_window
 from faresight.sources.files import csv_typed_scan, external_glob_table, validate_file
 from faresight.streaming.sessions import fold_batch
 
@@ -131,3 +133,33 @@ def test_forecast_lists_every_hour_of_every_zone(spark):
     found = {(r.location_id, r.forecast_hour): r.predicted_pickups for r in seasonal_forecast(fact, as_of, weeks=2).collect()}
     assert len(found) == 2 * 168
     assert {k: v for k, v in found.items() if v} == {(1, as_of + dt.timedelta(hours=1)): 0.5}
+
+
+def test_replayed_batch_counts_once_in_finished_partitions(spark, scratch):
+    """The second batch reached only one of its two days before it was replayed."""
+    schema, table = "day date, trips bigint", f"{scratch}/trips"
+    count = lambda rows: rows.groupBy("day").agg(F.sum("trips").alias("trips"))
+    first, second = dt.date(2019, 1, 1), dt.date(2019, 1, 2)
+    batch = spark.createDataFrame([(first, 1), (second, 1), (second, 1), (None, 1)], schema)
+    assert set(fold_partitions(batch, 0, table, "day", count)) == {first, second, None}
+    fold_partitions(batch.where(F.col("day") == first), 1, table, "day", count)
+    fold_partitions(batch, 1, table, "day", count)
+    assert rows_of(spark.read.parquet(table).select("day", "trips")) == sorted([(first, 2), (second, 4), (None, 2)], key=str)
+
+
+def test_window_rewrite_refuses_unknown_columns(spark, scratch):
+    some, window = spark.createDataFrame([(1, DAY)], "n int, at timestamp_ntz"), (dt.datetime(2019, 1, 1), dt.datetime(2019, 2, 1))
+    rewrite_window(some, f"{scratch}/t", "at", "day", *window)
+    with pytest.raises(ValueError, match="extra"):
+        rewrite_window(some.withColumn("extra", F.lit(1)), f"{scratch}/t", "at", "day", *window)
+
+
+def test_catalog_replaces_that_of_the_last_run(spark, scratch):
+    """Made-up answers of a book service."""
+    schema = "request_id bigint, requested_at timestamp_ntz, http_status int, bibkeys string, body string"
+    for title in ("Old", "New"):
+        body = '{"ISBN:1": {"title": "%s", "authors": [{"name": "A"}]}}' % title
+        spark.createDataFrame([(1, DAY, 200, "ISBN:1", body)], schema).write.mode("overwrite").parquet(f"{scratch}/book_responses.parquet")
+        book_catalog_load(spark, scratch, f"{scratch}/catalog")
+    assert [r.title for r in spark.read.parquet(f"{scratch}/catalog/book_catalog").collect()] == ["New"]
+    assert spark.read.parquet(f"{scratch}/catalog/book_catalog__authors").count() == 1
