@@ -28,7 +28,7 @@ from faresight.llm.components import components
 from faresight.llm.frames import WorkTables, free_name, map_batches
 from faresight.sources.tables import read_table
 
-#: Odd 64-bit multipliers that mix hashes.
+#: Odd 64-bit multipliers that mix hashes; ``MIX`` also weighs a word by its place in an n-gram.
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -61,8 +61,13 @@ class Shingles(dict):
         n = min(self.n, len(words))
         rolled = np.full(len(words) - n + 1, n, np.uint64)
         for i in range(n):
-            rolled = mixed(rolled) + hashes[i : len(words) - n + 1 + i]
-        return np.unique(mixed(rolled))
+            rolled *= MIX
+            rolled += hashes[i : len(words) - n + 1 + i]
+        rolled = mixed(rolled)
+        rolled.sort()
+        first = np.ones(len(rolled), bool)
+        np.not_equal(rolled[1:], rolled[:-1], out=first[1:])
+        return rolled[first]
 
 
 def set_key(grams: np.ndarray) -> int | None:
@@ -76,17 +81,26 @@ class Signatures:
     """Signatures that any two sets share whose overlap is at least ``percent`` of their union."""
 
     def __init__(self, percent: int, largest: int = 1 << 31):
-        self.percent, self.starts = percent, [1]
+        self.percent, self.starts, self.names = percent, [1], {}
         while self.starts[-1] < largest:
             self.starts.append(self.starts[-1] * 100 // percent + 1)
 
-    def scheme(self, band: int) -> tuple[int, int, int]:
-        """Partitions, parts of each, and parts that must agree, for sets of a band and the next."""
+    def scheme(self, band: int) -> tuple[int, int]:
+        """Partitions, and parts of each of which two must agree, for sets of a band and the next."""
         smaller = self.starts[band + 1] - 1
         differ = smaller * (100 - self.percent) // self.percent
         if differ < 4:
-            return 1, differ + 2, 2
-        return differ // 2 + 1 + differ // 32, 3, 2
+            return 1, differ + 2
+        return differ // 2 + 1 + differ // 32, 3
+
+    def name(self, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both parts of every choice of two, and a number for each choice in each partition."""
+        if band not in self.names:
+            partitions, parts = self.scheme(band)
+            one, other = np.array(list(combinations(range(parts), 2))).T
+            of = np.arange(partitions, dtype=np.uint64) * np.uint64(64) + np.uint64(band << 40)
+            self.names[band] = one, other, mixed(of + np.arange(len(one), dtype=np.uint64)[:, None])
+        return self.names[band]
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         """The signatures of one set. A set also carries those of the band below its own."""
@@ -94,22 +108,17 @@ class Signatures:
         return np.concatenate([self.within(grams, b) for b in range(max(0, band - 1), band + 1)])
 
     def within(self, grams: np.ndarray, band: int) -> np.ndarray:
-        partitions, parts, agree = self.scheme(band)
+        (partitions, parts), (one, other, name) = self.scheme(band), self.name(band)
         place = mixed(grams ^ np.uint64(band + 1))
-        cell = ((place >> np.uint64(32)) % np.uint64(partitions * parts)).astype(np.int64)
-        low = np.bincount(cell, (place & np.uint64(0xFFFFFFFF)).astype(float), partitions * parts).astype(np.uint64)
-        high = np.bincount(cell, (place >> np.uint64(32)).astype(float), partitions * parts).astype(np.uint64)
-        content = mixed(low * MIX + high).reshape(partitions, parts)
-        filled = np.bincount(cell, minlength=partitions * parts).reshape(partitions, parts) > 0
-        name = np.arange(partitions, dtype=np.uint64) * np.uint64(64) + np.uint64(band << 40)
-        found, holds = [], []
-        for i, chosen in enumerate(combinations(range(parts), agree)):
-            x = mixed(name + np.uint64(i))
-            for part in chosen:
-                x = mixed(x + content[:, part])
-            found.append(x)
-            holds.append(filled[:, chosen].any(axis=1))
-        found, holds = np.array(found), np.array(holds)
+        high = place >> np.uint64(32)
+        cell = (high % np.uint64(partitions * parts)).astype(np.int64)
+        low = np.bincount(cell, place & np.uint64(0xFFFFFFFF), partitions * parts).astype(np.uint64)
+        high = np.bincount(cell, high, partitions * parts).astype(np.uint64)
+        content = mixed(low * MIX + high).reshape(partitions, parts).T
+        # A part is void when nothing fell into it, as every sum of hashes is above zero.
+        filled = (low + high > 0).reshape(partitions, parts).T
+        found = mixed(mixed(name + content[one]) + content[other])
+        holds = filled[one] | filled[other]
         # Spare partitions agree too, so a set with fewer void ones than that is found without them.
         spare = partitions - (smaller_half := (self.starts[band + 1] - 1) * (100 - self.percent) // self.percent // 2) - 1
         if smaller_half and np.count_nonzero(~holds.all(axis=0)) <= spare:
