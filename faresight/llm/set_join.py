@@ -234,8 +234,9 @@ def qualifying(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def linked_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by overlaps of at least ``percent`` of the union.
 
-    Returns ``doc_id``, ``n_shingles``, ``node`` (equal for equal sets) and ``component_id``,
-    the smallest ``doc_id`` of the group. A text without words (or null) has no set and is its
+    Returns ``doc_id``, ``n_shingles``, ``node`` (equal for equal sets), ``component`` (the
+    group's own key, its smallest node) and ``component_id``, the smallest ``doc_id`` of the
+    group, which groups share where ids are missing or repeated. A text without words (or null) has no set and is its
     own group; repeated rows fall into one group; other columns play no part.
     """
     work, lasting = (WorkTables(documents.sparkSession, f"set-join-{n}") for n in ("work", "result"))
@@ -274,9 +275,9 @@ def linked_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     least = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(found, "node", "left")
     least = least.withColumn("component", F.coalesce("component", "node"))
     ids = least.groupBy("component").agg(F.min("least").alias("component_id")).join(least, "component").select(
-        F.col("node").alias("of"), "component_id")
+        F.col("node").alias("of"), "component", "component_id")
     return described.join(ids, F.col("node") == F.col("of"), "left").select(
-        "doc_id", "n_shingles", "node", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", "node", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -294,8 +295,8 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
         return {c: batch.column(c) for c in columns} | {node: found}
 
     keyed = map_batches(documents, add_node, StructType([*documents.schema, StructField(node, LongType())]))
-    chosen = groups.where("node IS NOT NULL").groupBy("component_id").agg(
-        F.min(F.struct(F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(True)), "doc_id", "node")).alias("kept"))
+    chosen = groups.where("node IS NOT NULL").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("kept"))
     chosen = chosen.select(F.col("kept.doc_id").alias(f"{of}_id"), F.col("kept.node").alias(of))
     same = (F.col(node) == F.col(of)) & F.col("doc_id").cast("long").eqNullSafe(F.col(f"{of}_id"))
     first = F.row_number().over(Window.partitionBy(of, f"{of}_id").orderBy(node))
@@ -305,4 +306,4 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return linked_groups(read_table(spark, sf_dir, "documents"), words=4, percent=85).drop("node")
+    return linked_groups(read_table(spark, sf_dir, "documents"), words=4, percent=85).drop("node", "component")

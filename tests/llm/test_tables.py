@@ -64,6 +64,12 @@ def test_repeated_ids_keep_one_row(spark):
     assert rows == [(0, "x y"), (1, "a b c d e f"), (2, "")]
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [(None, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (3, "m n o p q r"), (3, "s t u v w x")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(r.text for r in set_join.one_of_each_group(table).collect()) == sorted({t for _, t in texts})
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     work = WorkTables(spark, "test")
