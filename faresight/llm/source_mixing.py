@@ -1,17 +1,17 @@
 """Interleave the documents of many sources to target weights by proportional-fair scheduling.
 
-Documents of a source form blocks. Block ``i`` of a source with weight ``w`` may run from
-slot ``i / w`` on and is due by slot ``(i + 1) / w``. Earliest deadline first then keeps every
-source within one block of its target share at any time. Weights are whole shares of a
-period, so the order of one period, planned once, holds for any number of blocks. When a
-source is used up, the others go on by their weights in a new phase.
+Documents of a source form blocks. If all sources ran at once, each at the speed of its
+weight, block ``i`` of a source would begin and end at certain times; it may run from the slot
+of its begin on and is due by that of its end. Earliest deadline first then keeps every source
+within one block of its target share at any time, however long the run. When a source is used
+up, the others go on by their weights. Sources of equal size and weight have equal times and
+are planned together.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_right
-from typing import NamedTuple
+from array import array
+from heapq import heappop, heappush, heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -22,80 +22,85 @@ from pyspark.sql.types import LongType, StructField, StructType
 from faresight.llm.frames import free_name, map_batches, number_rows
 from faresight.sources.tables import read_table
 
-
-class Phase(NamedTuple):
-    """How the blocks of one source from ``first`` on are placed from slot ``start`` on."""
-
-    first: int
-    start: int
-    period: int
-    slots: np.ndarray
-
-
-def whole_shares(weights: dict, period: int) -> dict:
-    """Weights as whole numbers, at least 1, that sum to ``period`` (largest remainders first)."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def plan_period(shares: dict) -> dict:
-    """The slots of each source's blocks in one period, by earliest deadline first."""
-    period = sum(shares.values())
-    names = sorted(shares, key=str)
-    waiting = [(0, k, 0) for k in range(len(names))]
-    ready, slots = [], {s: [] for s in shares}
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, k, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // shares[names[k]]), k, block))
-        _, k, block = heapq.heappop(ready)
-        slots[names[k]].append(now)
-        if block + 1 < shares[names[k]]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[names[k]], k, block + 1))
-    return {s: np.array(x) for s, x in slots.items()}
-
-
-def plan(blocks: dict, weights: dict, period: int = 1000) -> dict:
-    """The phases of every source, given how many blocks each has."""
-    left = {s: n for s, n in blocks.items() if n}
-    done, phases, start = dict.fromkeys(left, 0), {s: [] for s in left}, 0
-    while left:
-        shares = whole_shares({s: weights[s] for s in left}, max(period, 4 * len(left)))
-        slots, length = plan_period(shares), sum(shares.values())
-        last = {s: (n - 1) // shares[s] * length + int(slots[s][(n - 1) % shares[s]]) for s, n in left.items()}
-        end = min(last.values()) + 1
-        for s in list(left):
-            phases[s].append(Phase(done[s], start, length, slots[s]))
-            ran = end // length * shares[s] + bisect_right(slots[s], end % length - 1)
-            done[s] += ran
-            left[s] -= ran
-            if not left[s]:
-                del left[s]
-        start += end
-    return phases
-
-
-def place(phases: list[Phase], block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot, release and deadline of blocks of one source."""
-    firsts = np.array([p.first for p in phases])
-    at = np.searchsorted(firsts, block, side="right") - 1
-    slot, release, due = (np.zeros(len(block), np.int64) for _ in range(3))
-    for k in np.unique(at):
-        p, mine = phases[k], at == k
-        i, share = block[mine] - p.first, len(p.slots)
-        slot[mine] = p.start + i // share * p.period + p.slots[i % share]
-        release[mine] = p.start + i * p.period // share
-        due[mine] = p.start - (-(i + 1) * p.period // share)
-    return slot, release, due
-
-
-def tempered_weights(counts: dict, power: float = 0.5) -> dict:
-    """Weights that grow with a power of the size, so small sources count for more than their size."""
-    return {s: max(1, n) ** power for s, n in counts.items()}
+#: Times this close to a whole slot count as that slot.
+CLOSE = 1e-6
+
+
+class Schedule:
+    """The slots of all blocks, for kinds of sources given by their rows, weight and number of members."""
+
+    def __init__(self, rows, weight, members, block_rows: int):
+        self.rows, self.members = np.asarray(rows, np.int64), np.asarray(members, np.int64)
+        self.weight, self.block_rows = np.asarray(weight, float), block_rows
+        self.blocks = -(-self.rows // block_rows)
+        self.first = np.cumsum(self.blocks * self.members) - self.blocks * self.members
+        # Each source has had ``turns`` times its weight at ``times``; between these points no source is used up.
+        used_up = self.blocks / self.weight
+        order = np.argsort(used_up)
+        speed = np.cumsum((self.weight * self.members)[order][::-1])[::-1]
+        self.turns = np.concatenate([[0.0], used_up[order]])
+        self.times = np.concatenate([[0.0], np.cumsum(np.diff(self.turns) * speed)])
+        self.run_first, self.run_slot, self.run_row = self.plan()
+
+    def window(self, kind: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots from which on and before which blocks run."""
+        begin, end = (np.interp((block + n) / self.weight[kind], self.turns, self.times) for n in (0, 1))
+        return np.floor(begin + CLOSE).astype(np.int64), np.ceil(end - CLOSE).astype(np.int64)
+
+    def rows_in(self, kind: np.ndarray, block: np.ndarray) -> np.ndarray:
+        return np.minimum(self.block_rows, self.rows[kind] - block * self.block_rows)
+
+    def plan(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of members that follow each other: the first one's block, slot and row in the mix."""
+        kind = np.repeat(np.arange(len(self.rows)), self.blocks)
+        block = np.arange(len(kind)) - np.repeat(np.cumsum(self.blocks) - self.blocks, self.blocks)
+        release, due = self.window(kind, block)
+        order = np.argsort(release, kind="stable")
+        coming, release, due, members = array("q", order), array("q", release[order]), array("q", due), array("q", self.members[kind])
+        ready, of, member, slot, now, at = [], array("q"), array("q"), array("q"), 0, 0
+        while ready or at < len(coming):
+            while at < len(coming) and release[at] <= now:
+                heappush(ready, (due[coming[at]], coming[at], 0))
+                at += 1
+            end, k, done = ready[0]
+            n = members[k] - done if at == len(coming) else min(members[k] - done, release[at] - now)
+            of.append(k), member.append(done), slot.append(now)
+            now += n
+            if done + n == members[k]:
+                heappop(ready)
+            else:
+                heapreplace(ready, (end, k, done + n))
+        of, member, slot = (np.array(x, np.int64) for x in (of, member, slot))
+        kind, block = kind[of], block[of]
+        rows = np.diff(slot, append=now) * self.rows_in(kind, block)
+        first = self.first[kind] + block * self.members[kind] + member
+        order = np.argsort(first)
+        return first[order], slot[order], (np.cumsum(rows) - rows)[order]
+
+    def place(self, kind: np.ndarray, member: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Slot, release and deadline of the block of each row of a source, and the row's position."""
+        block = row // self.block_rows
+        number = self.first[kind] + block * self.members[kind] + member
+        run = np.searchsorted(self.run_first, number, side="right") - 1
+        ahead = number - self.run_first[run]
+        position = self.run_row[run] + ahead * self.rows_in(kind, block) + row % self.block_rows
+        return self.run_slot[run] + ahead, *self.window(kind, block), position
+
+
+def weighted_sources(documents: DataFrame, key: str, weights: dict | None, power: float = 0.5) -> DataFrame:
+    """``source``, ``rows`` and ``weight`` of every source.
+
+    Without ``weights``, they grow with a power of the size, so small sources count for more
+    than their size. A weight of zero lets a source wait for all others.
+    """
+    sizes = documents.groupBy(F.col(key).alias("source")).agg(F.count("*").alias("rows"))
+    if not weights:
+        return sizes.withColumn("weight", F.pow("rows", F.lit(power)))
+    least = (max(weights.values()) or 1) * 1e-9
+    given = [(s, float(max(w, least))) for s, w in weights.items()]
+    named = documents.sparkSession.createDataFrame(given, "name string, weight double")
+    return sizes.join(named, F.col("source").eqNullSafe(F.col("name")), "left").select(
+        "source", "rows", F.coalesce("weight", F.lit(min(w for _, w in given))).alias("weight"))
 
 
 def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64, most_sources: int = 1000) -> DataFrame:
@@ -104,35 +109,30 @@ def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64,
     Every row appears once; ordering by ``position`` gives the mixed corpus. ``weights`` names
     the target weight of every source (a missing one counts as the smallest given); without
     it, they follow the square root of the sizes. Documents without a source are a source of
-    their own. The new columns get an underscore where a name is taken. Only the size of each
-    source, at most ``most_sources``, reaches the driver.
+    their own. The new columns get an underscore where a name is taken. There may be at
+    most ``most_sources`` sources.
     """
-    key = free_name(documents, "source_key")
-    number = free_name(documents, "number")
-    numbered = number_rows(documents.withColumn(key, F.col("source").cast("string")), key, number)
-    sizes = documents.groupBy(F.col("source").cast("string").alias(key)).count().limit(most_sources + 1)
-    counts = {r[key]: r["count"] for r in sizes.collect()}
-    if len(counts) > most_sources:
+    spark = documents.sparkSession
+    key, number, kind, member = (free_name(documents, n) for n in ("source_key", "number", "kind", "member"))
+    keyed = documents.withColumn(key, F.col("source").cast("string"))
+    sources = weighted_sources(keyed, key, weights)
+    kinds = [(r["rows"], r["weight"], r["count"]) for r in sources.groupBy("rows", "weight").count().collect()]
+    kinds.sort()
+    if sum(n for *_, n in kinds) > most_sources:
         raise ValueError(f"more than {most_sources} sources; group them first")
-    weights = weights or tempered_weights(counts)
-    targets = {s: weights.get(s, min(weights.values())) for s in counts}
-    phases = plan({s: -(-n // block_rows) for s, n in counts.items()}, targets)
-    # A source's last block may be short; later positions move up by what it lacks.
-    ends = sorted((int(place(phases[s], np.array([(n - 1) // block_rows]))[0][0]), -n % block_rows) for s, n in counts.items())
-    end_slots, short = np.array([e[0] for e in ends]), np.cumsum([0, *(e[1] for e in ends)])
+    schedule = spark.sparkContext.broadcast(Schedule(*(np.array(kinds).reshape(-1, 3).T), block_rows))
+    numbers = spark.createDataFrame([(*x[:2], k) for k, x in enumerate(kinds)], f"rows long, weight double, {kind} long")
+    members = number_rows(sources.join(numbers, ["rows", "weight"]), kind, member).select(F.col("source").alias("of_source"), kind, member)
+    placed = number_rows(keyed, key, number).join(members, F.col(key).eqNullSafe(F.col("of_source")))
     columns, names = documents.columns, [free_name(documents, n) for n in ("slot", "release", "deadline", "position")]
 
     def run(batch: pa.RecordBatch) -> dict:
-        source = np.array(batch.column(key).to_pylist(), object)
-        row = batch.column(number).to_numpy()
-        found = np.zeros((4, len(row)), np.int64)
-        for s in set(source.tolist()):
-            mine = np.array([x == s for x in source])
-            found[:3, mine] = place(phases[s], row[mine] // block_rows)
-        found[3] = found[0] * block_rows + row % block_rows - short[np.searchsorted(end_slots, found[0], side="left")]
+        found = schedule.value.place(*(batch.column(c).to_numpy() for c in (kind, member, number)))
         return {c: batch.column(c) for c in columns} | dict(zip(names, found))
 
-    return map_batches(numbered, run, StructType([*documents.schema, *(StructField(n, LongType()) for n in names)]))
+    return map_batches(
+        placed.select(*columns, kind, member, number), run,
+        StructType([*documents.schema, *(StructField(n, LongType()) for n in names)]))
 
 
 def in_mixed_order(documents: DataFrame, **options) -> DataFrame:

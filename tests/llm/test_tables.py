@@ -87,8 +87,8 @@ def test_mixing_stays_within_a_block_of_its_targets(spark):
     assert [r.position_ for r in found] == list(range(len(rows)))
     assert {r.doc_id for r in found} == set(range(len(rows)))
     assert all(r.release <= r.slot < r.deadline for r in found)
-    phases = source_mixing.plan({"a": 100, "b": 100, "c": 100}, weights)
-    slots = {s: source_mixing.place(phases[s], np.arange(100))[0] for s in weights}
+    schedule = source_mixing.Schedule([100] * 3, list(weights.values()), [1] * 3, block_rows=1)
+    slots = {s: schedule.place(np.full(100, k), np.zeros(100, int), np.arange(100))[0] for k, s in enumerate(weights)}
     assert sorted(np.concatenate(list(slots.values()))) == list(range(300))
     for now in range(1, 190):
         for s, w in weights.items():
@@ -98,6 +98,24 @@ def test_mixing_stays_within_a_block_of_its_targets(spark):
     assert source_mixing.mix(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("rows, weights, members", [
+    ([95_000, 10_000], [95_000**0.5, 100], [1, 19]), ([60_000, 300], [0.5, 0.5 / 249], [1, 249]),
+    ([9000, 7000, 500, 30, 1], [2**0.5, 1, 0.3, 0.01, 1e-4], [1, 2, 3, 400, 5000])])
+def test_uneven_weights_hold_over_long_runs(rows, weights, members):
+    schedule = source_mixing.Schedule(rows, weights, members, block_rows=1)
+    total, slots = np.dot(rows, members), []
+    until = int(schedule.times[1])
+    for k, n in enumerate(members):
+        for member in range(n):
+            slot, release, due, position = schedule.place(np.full(rows[k], k), np.full(rows[k], member), np.arange(rows[k]))
+            assert (release <= slot).all() and (slot < due).all() and (slot == position).all()
+            slots.append(slot)
+            if member < 5:
+                now = np.arange(until)
+                assert np.abs(np.searchsorted(slot, now) - now * weights[k] / np.dot(weights, members)).max() < 1.0001
+    assert (np.sort(np.concatenate(slots)) == np.arange(total)).all()
+
+
 def test_sharding_moves_rows_only_into_the_new_shard(spark):
     table = spark.createDataFrame([(i if i else None, f"é{i}" if i % 7 else None, 3) for i in range(6000)], "doc_id long, text string, shard int")
     found = sharding.place_documents(table).collect()
