@@ -103,14 +103,14 @@ def weighted_sources(documents: DataFrame, key: str, weights: dict | None, power
         "source", "rows", F.coalesce("weight", F.lit(min(w for _, w in given))).alias("weight"))
 
 
-def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64, most_sources: int = 1000) -> DataFrame:
+def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64) -> DataFrame:
     """``documents`` with ``slot``, ``release`` and ``deadline`` of their block and their ``position``.
 
     Every row appears once; ordering by ``position`` gives the mixed corpus. ``weights`` names
     the target weight of every source (a missing one counts as the smallest given); without
     it, they follow the square root of the sizes. Documents without a source are a source of
-    their own. The new columns get an underscore where a name is taken. There may be at
-    most ``most_sources`` sources.
+    their own. The new columns get an underscore where a name is taken. Only how many
+    sources there are of each size and weight reaches the driver, which plans one entry for each of their blocks.
     """
     spark = documents.sparkSession
     key, number, kind, member = (free_name(documents, n) for n in ("source_key", "number", "kind", "member"))
@@ -118,8 +118,6 @@ def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64,
     sources = weighted_sources(keyed, key, weights)
     kinds = [(r["rows"], r["weight"], r["count"]) for r in sources.groupBy("rows", "weight").count().collect()]
     kinds.sort()
-    if sum(n for *_, n in kinds) > most_sources:
-        raise ValueError(f"more than {most_sources} sources; group them first")
     schedule = spark.sparkContext.broadcast(Schedule(*(np.array(kinds).reshape(-1, 3).T), block_rows))
     numbers = spark.createDataFrame([(*x[:2], k) for k, x in enumerate(kinds)], f"rows long, weight double, {kind} long")
     members = number_rows(sources.join(numbers, ["rows", "weight"]), kind, member).select(F.col("source").alias("of_source"), kind, member)

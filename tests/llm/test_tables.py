@@ -116,6 +116,13 @@ def test_uneven_weights_hold_over_long_runs(rows, weights, members):
     assert (np.sort(np.concatenate(slots)) == np.arange(total)).all()
 
 
+def test_mixing_takes_any_number_of_sources(spark):
+    rows = [(i, f"site{i % 1500}" if i % 3 else "big") for i in range(6000)]
+    found = source_mixing.mix(spark.createDataFrame(rows, "doc_id long, source string"), block_rows=2).collect()
+    assert sorted(r.position for r in found) == sorted(r.doc_id for r in found) == list(range(6000))
+    assert all(r.release <= r.slot < r.deadline for r in found)
+
+
 def test_sharding_moves_rows_only_into_the_new_shard(spark):
     table = spark.createDataFrame([(i if i else None, f"é{i}" if i % 7 else None, 3) for i in range(6000)], "doc_id long, text string, shard int")
     found = sharding.place_documents(table).collect()
