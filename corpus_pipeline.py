@@ -7,6 +7,7 @@ input tables. ``run`` applies them in order to ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faresight.llm import bpe, quality_rules, set_join, source_mixing, toxicity
 from faresight.llm.frames import WorkTables
@@ -34,13 +35,17 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in an order that follows the sources' target weights."""
-    return source_mixing.in_mixed_order(docs)
+    """The documents in an order that follows the sources' target weights, with their position in it last."""
+    mixed = source_mixing.mix(docs)
+    position = mixed.columns[-1]
+    return mixed.orderBy(position).select(*docs.columns, position)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document."""
-    return bpe.encode_documents(docs, bpe.ship_vocabulary(spark))
+    """The token ids of every document, in the mixed order and with the position, as stored files come back in any order."""
+    position = docs.columns[-1]
+    ordered = docs.select("doc_id", "text", F.col(position).alias("position")).orderBy("position")
+    return bpe.encode_documents(ordered, bpe.ship_vocabulary(spark), keep="position")
 
 
 STAGES = [

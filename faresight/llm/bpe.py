@@ -204,19 +204,21 @@ def in_pieces(texts: list[str | None], chars: int = 8_000_000):
         yield run
 
 
-def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (packed, see ``Bpe.encode``) of every whole text.
+def encode_documents(documents: DataFrame, vocabulary: str, keep: str | None = None) -> DataFrame:
+    """``doc_id`` and ``ids`` (packed, see ``Bpe.encode``) of every whole text, and the whole numbers in ``keep``.
 
-    A null or empty text has no ids. Repeated rows are encoded one by one.
+    A null or empty text has no ids. Repeated rows are encoded one by one, in the given order.
     """
+    kept = [keep] if keep else []
 
     def encode(batch: pa.RecordBatch) -> dict:
         bpe = load(vocabulary)
         ids = [x for run in in_pieces(batch.column("text").to_pylist()) for x in bpe.encode(run)]
-        return {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+        return {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())} | {c: batch.column(c) for c in kept}
 
     return map_batches(
-        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), encode, "doc_id long, ids binary")
+        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(F.col(c).cast("long") for c in kept)),
+        encode, ", ".join(["doc_id long, ids binary", *(f"{c} long" for c in kept)]))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:

@@ -6,8 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from faresight.llm import bpe, chat_format, cotraining, quality_rules, toxicity
 
 DOCUMENT = "doc_id long, text string, lang string, source string, score string"
@@ -129,6 +131,17 @@ def test_bpe_tables(spark, vocabulary):
     assert {r.doc_id: r.decoded for r in back.collect()} == {0: "Hello there", 1: "", 2: "", 3: "Hello there"}
 
 
+def test_token_ids_keep_the_mixed_order(spark, vocabulary, scratch):
+    """Stored in files of growing size, which are read largest first."""
+    table = documents(spark, [f"{i} " + "word " * (i // 4) for i in range(400)]).repartition(1)
+    mixed = corpus_pipeline.mixed_documents(spark, table, scratch)
+    expected = [r.doc_id for r in mixed.orderBy(mixed.columns[-1]).collect()]
+    for k in range(4):
+        mixed.where(F.col(mixed.columns[-1]).between(100 * k, 100 * k + 99)).coalesce(1).write.mode("append").parquet(f"{scratch}/mixed")
+    found = corpus_pipeline.encoded_documents(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).collect()
+    assert [r.position for r in found] == list(range(400)) and [r.doc_id for r in found] == expected
+
+
 def test_chats_read_back(spark, vocabulary):
     """Made-up chats whose texts hold the template's own marks, escaped and not."""
     name = bpe.ship_vocabulary(spark, vocabulary)
