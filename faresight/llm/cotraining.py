@@ -30,22 +30,28 @@ def slot(feature: str) -> int:
     return xxhash.xxh3_64_intdigest(feature) % SLOTS
 
 
-def shape(word: str) -> str:
-    """A word with letters, capitals and digits made alike and runs cut to two: ``The***`` is ``Aaa**``."""
-    return RUNS.sub(r"\1\1", word[:200].translate(KINDS))
+def shapes_of(word: str, longest: int = 24, piece: int = 3) -> list[str]:
+    """A word with letters, capitals and digits made alike and runs cut to two: ``The***`` is ``Aaa**``.
 
+    A long shape, as of code or of languages without spaces, would hardly occur again. It gives all its
+    pieces instead, marked with a blank.
+    """
+    found = RUNS.sub(r"\1\1", word.translate(KINDS))
+    return [found] if len(found) <= longest else [" " + found[i : i + piece] for i in range(0, len(found), piece)]
 
 
 def content_features(text: str | None) -> list[int]:
-    """The shapes in a text, each with how often it occurs among ten words."""
+    """The shapes in a text, each with how often it occurs among ten."""
     words = (text or "").split()
     counts: dict[str, int] = {}
     for word in words:
         counts[word] = counts.get(word, 0) + 1
     shapes: dict[str, int] = {}
     for word, n in counts.items():
-        shapes[found] = shapes.get(found := shape(word), 0) + n
-    share = lambda n: min(4, int(math.log2(1 + 10 * n / len(words))))
+        for found in shapes_of(word):
+            shapes[found] = shapes.get(found, 0) + n
+    total = sum(shapes.values())
+    share = lambda n: min(4, int(math.log2(1 + 10 * n / total)))
     kinds = {slot(f"shape {s} {share(n)}") for s, n in shapes.items()}
     kinds.add(slot(f"distinct {int(10 * len(counts) / len(words)) if words else -1}"))
     return sorted(kinds)

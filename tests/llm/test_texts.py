@@ -89,6 +89,13 @@ def test_toxicity_without_labels(spark):
     assert len(found) == 2 and all(0 < r.score < 0.7 for r in found)
 
 
+def test_every_part_of_a_text_without_spaces_counts():
+    """Made-up text of one long word, with and without junk at its end."""
+    text = "".join(chr(0x4E00 + i % 50) for i in range(3000))
+    plain, junk = (set(cotraining.content_features(text + end)) for end in ("", "#$%&@~" * 20))
+    assert len(plain) > 40 and plain < junk
+
+
 def test_cotraining_on_documents_without_labels(spark):
     rng = random.Random(4)
     texts = [prose(rng, 50) if i % 3 else prose(rng, 50).upper().replace(" ", "!! ") for i in range(600)]
