@@ -2,7 +2,7 @@
 
 One classifier sees the text (shapes of its words), the other the page's metadata (source,
 language, length, line layout). Each starts from the labelled documents and, over several
-rounds, teaches the other the unlabelled documents that it is surest about. Both margins are
+rounds, teaches the other those of all unlabelled documents that it is surest about. Both margins are
 then calibrated together on labelled documents kept aside, and every document is scored.
 """
 
@@ -14,14 +14,15 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresight.llm.frames import map_batches
+from faresight.llm.frames import WorkTables, map_batches
 from faresight.llm.linear import SLOTS, fit_logistic, probability
 from faresight.sources.tables import read_table
 
 GOOD_FROM = 0.5
+VIEWS = ("content", "metadata")
 KINDS = str.maketrans({c: "A" if c.isupper() else "a" if c.isalpha() else "0" for c in map(chr, range(0x250)) if c.isalnum()})
 RUNS = re.compile(r"(.)\1+")
 
@@ -67,63 +68,85 @@ def metadata_features(source: str | None, lang: str | None, text: str | None) ->
         ("line length", scale(len(text) / lines)), ("layout", (scale(lines), scale(len(text) / lines))))]
 
 
-def _views(batch: pa.RecordBatch) -> tuple[list, list]:
-    rows = zip(*(batch.column(c).to_pylist() for c in ("source", "lang", "text")))
-    content, metadata = [], []
-    for source, lang, text in rows:
-        content.append(content_features(text))
-        metadata.append(metadata_features(source, lang, text))
-    return content, metadata
-
-
-def sample_views(documents: DataFrame, labels: DataFrame, most_labelled: int, most_unlabelled: int) -> list:
-    """A bounded sample, chosen by hash, of labelled and unlabelled documents in both views."""
+def view_table(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``row``, ``doc_id``, ``quality`` (null without a label) and the packed features of both views, stored."""
     marks = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(
-        F.col("doc_id").cast("long").alias("sampled")).agg(F.max(F.col("quality").cast("int")).alias("quality"))
-    ids = documents.select(F.col("doc_id").cast("long").alias("sampled")).where("sampled IS NOT NULL")
-    order = (F.xxhash64("sampled"), F.col("sampled"))
-    free = ids.join(marks, "sampled", "left_anti").orderBy(*order).limit(most_unlabelled)
-    chosen = marks.orderBy(*order).limit(most_labelled).union(free.withColumn("quality", F.lit(-1)))
+        F.col("doc_id").cast("long").alias("marked")).agg(F.max(F.col("quality").cast("int")).alias("quality"))
 
     def run(batch: pa.RecordBatch) -> dict:
-        content, metadata = _views(batch)
-        pack = lambda rows: pa.array([np.array(r, np.int32).tobytes() for r in rows], pa.binary())
-        return {"quality": batch.column("quality"), "content": pack(content), "metadata": pack(metadata)}
+        rows = list(zip(*(batch.column(c).to_pylist() for c in ("source", "lang", "text"))))
+        pack = lambda found: pa.array([np.array(f, np.int32).tobytes() for f in found], pa.binary())
+        return {"doc_id": batch.column("doc_id"), "content": pack(content_features(text) for *_, text in rows),
+                "metadata": pack(metadata_features(*r) for r in rows)}
+
+    rows = documents.select(F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("source", "lang", "text")))
+    views = map_batches(rows, run, "doc_id long, content binary, metadata binary")
+    return WorkTables(documents.sparkSession, "cotraining").store(
+        views.join(marks, F.col("doc_id") == F.col("marked"), "left").drop("marked")
+        .withColumn("row", F.monotonically_increasing_id()))
+
+
+def unpack(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.int32) for x in column]
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("sampled"), *_texts()).join(F.broadcast(chosen.distinct()), "sampled")
-    found = map_batches(rows.select("source", "lang", "text", "quality"), run, "quality int, content binary, metadata binary")
-    return found.toArrow().to_pylist()
 
+def margins_of(models: list, views: list) -> np.ndarray:
+    """The margin of every document in each view, by view."""
+    return np.array([[w[f].sum() + b for f in view] for view, (w, b) in zip(views, models)], float)
 
-def _texts() -> list:
-    return [F.col(c).cast("string") for c in ("source", "lang", "text")]
 
+def surest(views: DataFrame, models: list, taught: list[set], most: int) -> DataFrame:
+    """Of all unlabelled documents, the ``most`` of each class that each view is surest about.
 
-def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_unlabelled: int = 6000, rounds: int = 4):
-    """Both views' weights and how to combine their margins; ``None`` without two classes to learn from."""
-    rows = sample_views(documents, labels, most_labelled, most_unlabelled)
-    quality = np.array([r["quality"] for r in rows], int)
+    ``taught`` holds the rows that each view has already learned from the other.
+    """
+    models = views.sparkSession.sparkContext.broadcast(models)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        margins = margins_of(models.value, [unpack(batch.column(v)) for v in VIEWS])
+        rows, found = batch.column("row").to_numpy(), []
+        for teacher, margin in enumerate(margins):
+            at = np.flatnonzero(np.abs(margin) > math.log(0.97 / 0.03))
+            at = at[[r not in taught[1 - teacher] for r in rows[at].tolist()]] if len(at) else at
+            found.append((np.full(len(at), teacher), at, margin[at]))
+        teacher, at, margin = (np.concatenate(x) for x in zip(*found))
+        return {"teacher": teacher, "margin": margin} | {c: batch.column(c).take(pa.array(at)) for c in ("row", *VIEWS)}
+
+    free = views.where("quality IS NULL").select("row", *VIEWS)
+    sure = map_batches(free, run, "teacher long, margin double, row long, content binary, metadata binary")
+    order = Window.partitionBy("teacher", F.col("margin") > 0).orderBy(F.desc(F.abs("margin")), F.xxhash64("row"), "row")
+    return sure.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+
+
+def fit(views: DataFrame, most_labelled: int = 6000, most_taught: int = 300, rounds: int = 4):
+    """Both views' weights and how to combine their margins; ``None`` without two classes to learn from.
+
+    Learns from a bounded sample of labelled documents, chosen by hash, and in each round from the
+    ``most_taught`` of each class that the other view is surest about among all unlabelled ones.
+    """
+    rows = views.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id", "row").limit(most_labelled).toArrow()
+    quality = np.array(rows.column("quality").to_pylist(), int)
     if not {0, 1} <= set(quality.tolist()):
         return None
-    views = [[np.frombuffer(r[v], np.int32) for r in rows] for v in ("content", "metadata")]
-    aside = np.zeros(len(rows), bool)
+    labelled = [unpack(rows.column(v)) for v in VIEWS]
+    aside = np.zeros(len(quality), bool)
     for known in (0, 1):
         aside[np.flatnonzero(quality == known)[::3]] = True
-    target = [np.where(aside, -1, quality).astype(float) for _ in views]
+    learned = [[view[i] for i in np.flatnonzero(~aside)] for view in labelled]
+    target, taught = [quality[~aside].tolist() for _ in VIEWS], [set() for _ in VIEWS]
     for turn in range(rounds + 1):
-        models = []
-        for view, known in zip(views, target):
-            use = np.flatnonzero(known >= 0)
-            models.append(fit_logistic([view[i] for i in use], known[use], np.ones(len(use)), shrink=1e-4))
-        margins = [np.array([w[f].sum() + b for f in view]) for view, (w, b) in zip(views, models)]
+        models = [fit_logistic(x, np.array(y, float), np.ones(len(y)), shrink=1e-4) for x, y in zip(learned, target)]
         if turn == rounds:
             break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            open_ = np.flatnonzero((target[pupil] < 0) & ~aside)
-            sure = open_[np.abs(margins[teacher][open_]) > math.log(0.97 / 0.03)]
-            best = sure[np.argsort(-np.abs(margins[teacher][sure]), kind="stable")][: max(1, len(rows) // 20)]
-            target[pupil][best] = margins[teacher][best] > 0
-    return models, combine(np.array(margins).T[aside], quality[aside])
+        found = surest(views, models, taught, most_taught).orderBy("teacher", "row").collect()
+        for r in found:
+            pupil = 1 - r["teacher"]
+            learned[pupil].append(np.frombuffer(r[VIEWS[pupil]], np.int32))
+            target[pupil].append(int(r["margin"] > 0))
+            taught[pupil].add(r["row"])
+        if not found:
+            break
+    return models, combine(margins_of(models, labelled).T[aside], quality[aside])
 
 
 def combine(margins: np.ndarray, good: np.ndarray, rounds: int = 2000) -> np.ndarray:
@@ -142,21 +165,19 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     A null text counts as empty and a null source or language as a value of its own. Without
     labels of both classes every score is one half and every document is kept.
     """
-    model = fit(documents, labels)
+    views = view_table(documents, labels)
+    model = fit(views)
     names = ("score", "content_margin", "metadata_margin")
 
     def run(batch: pa.RecordBatch) -> dict:
-        found = []
-        for features in zip(*_views(batch)):
-            if model is None:
-                found.append((0.5, 0.0, 0.0))
-                continue
-            both = [float(w[f].sum() + b) for f, (w, b) in zip(features, model[0])]
-            found.append((probability(np.clip(both, -20, 20) @ model[1][:2] + model[1][2]), *both))
-        return {"doc_id": batch.column("doc_id")} | dict(zip(names, np.array(found, float).T))
-
-    rows = documents.select(F.col("doc_id").cast("long"), *_texts())
-    scored = map_batches(rows, run, "doc_id long, score double, content_margin double, metadata_margin double")
+        if model is None:
+            found = np.tile([[0.5], [0.0], [0.0]], batch.num_rows)
+        else:
+            both = margins_of(model[0], [unpack(batch.column(v)) for v in VIEWS])
+            found = [[probability(m) for m in model[1][:2] @ np.clip(both, -20, 20) + model[1][2]], *both]
+        return {"doc_id": batch.column("doc_id")} | dict(zip(names, found))
+
+    scored = map_batches(views.select("doc_id", *VIEWS), run, "doc_id long, score double, content_margin double, metadata_margin double")
     return scored.withColumn("kept", F.col("score") >= GOOD_FROM)
 
 

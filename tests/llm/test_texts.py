@@ -107,6 +107,19 @@ def test_cotraining_on_documents_without_labels(spark):
     assert cotraining.score_documents(table, labels.where("quality = 1")).where("kept").count() == 602
 
 
+def test_all_unlabelled_documents_can_teach(spark):
+    """Of 9,000 made-up documents, the content view is sure about three and the metadata view about none."""
+    texts = ["%%% ###" if i in (11, 5000, 8999) else "plain words" for i in range(9000)]
+    views = cotraining.view_table(documents(spark, texts), spark.createDataFrame([(11, 0)], "doc_id long, quality int"))
+    weights = np.zeros(cotraining.SLOTS, np.float32)
+    weights[list(set(cotraining.content_features(texts[11])) - set(cotraining.content_features(texts[0])))] = -9
+    models = [(weights, 0.0), (np.zeros_like(weights), 0.0)]
+    found = cotraining.surest(views, models, [set(), set()], most=5).join(views.select("row", "doc_id"), "row").collect()
+    assert {(r.doc_id, r.teacher, r.margin < 0) for r in found} == {(5000, 0, True), (8999, 0, True)}
+    assert cotraining.surest(views, models, [set(), {r.row for r in found}], most=5).count() == 0
+    assert cotraining.surest(views, models, [set(), set()], most=1).count() == 1
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
