@@ -45,7 +45,7 @@ def byte_letters() -> dict[str, int]:
 class Bpe:
     """Encodes and decodes with one vocabulary file of the ``tokenizers`` format."""
 
-    def __init__(self, spec: str, most_words: int = 1_000_000):
+    def __init__(self, spec: str, most_words: int = 200_000):
         loaded = json.loads(spec)
         letters, model = byte_letters(), loaded["model"]
         as_bytes = lambda token: bytes(letters[c] for c in token)
@@ -75,8 +75,9 @@ class Bpe:
         self.size = {i: len(t) for i, t in self.text.items()}
         self.packed = {i: i.to_bytes(4, "little") for i in self.text}
         self.seams: dict[int, bool] = {}
+        #: Encoded words. They are forgotten when they pass ``most_words``, or as many long words' letters.
         self.known: dict[str, bytes] = {}
-        self.most_words = most_words
+        self.letters, self.most_words = 0, most_words
 
     def split(self, text: str) -> list[str]:
         """The words of ``text``, in order; together they are the text."""
@@ -127,8 +128,9 @@ class Bpe:
         are computed.
         """
         step, shorter, seams, size = self.step, self.shorter, self.seams, self.size
-        if len(seams) > 2_000_000:
-            seams.clear()
+        for cache in (seams, step):
+            if len(cache) > 500_000:
+                cache.clear()
         before, states, last = b"", [self.starts[b""]], [0]
         for raw, word in sorted((w.encode(), w) for w in words):
             fork = 0
@@ -163,11 +165,13 @@ class Bpe:
         for text in texts:
             parts = self.reserved.split(text or "") if self.reserved else [text or ""]
             split.append([(p, None) if i % 2 else (p, self.split(p)) for i, p in enumerate(parts) if p])
-        if len(self.known) > self.most_words:
+        if len(self.known) > self.most_words or self.letters > 40 * self.most_words:
             self.known.clear()
+            self.letters = 0
         new = set().union(*(words for parts in split for _, words in parts if words)) - self.known.keys()
         if new:
             self.learn(new)
+            self.letters += sum(map(len, new))
         ids = lambda part, words: (
             self.special[part].to_bytes(4, "little") if words is None else b"".join(map(self.known.__getitem__, words)))
         return [b"".join(ids(*part) for part in parts) for parts in split]

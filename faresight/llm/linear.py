@@ -55,14 +55,16 @@ def probability(margin: float) -> float:
 
 
 class WordScores(dict):
-    """Sum of the weights of each word's features, remembered by word."""
+    """Sum of the weights of each word's features, remembered for words of usual length."""
 
-    def __init__(self, features: Callable[[str], list[int]], weights: np.ndarray, most_words: int = 1_000_000):
+    def __init__(self, features: Callable[[str], list[int]], weights: np.ndarray, most_words: int = 200_000):
         super().__init__()
         self.features, self.weights, self.most_words = features, weights, most_words
 
     def __missing__(self, word: str) -> float:
-        if len(self) > self.most_words:
-            self.clear()
-        self[word] = found = float(self.weights[self.features(word)].sum())
+        found = float(self.weights[self.features(word)].sum())
+        if len(word) <= 50:
+            if len(self) >= self.most_words:
+                self.clear()
+            self[word] = found
         return found

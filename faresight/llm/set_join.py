@@ -40,16 +40,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Shingles(dict):
-    """Hashed word n-grams of texts; remembers the hashes of words."""
+    """Hashed word n-grams of texts; remembers the hashes of words of usual length."""
 
-    def __init__(self, words: int, most_words: int = 1_000_000):
+    def __init__(self, words: int, most_words: int = 200_000):
         super().__init__()
         self.n, self.most_words = words, most_words
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > self.most_words:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        found = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 50:
+            if len(self) >= self.most_words:
+                self.clear()
+            self[word] = found
         return found
 
     def of(self, text: str | None) -> np.ndarray:

@@ -17,8 +17,10 @@ from faresight.sources.tables import read_table
 Tree = int | dict
 
 
-def build_tree(shards: int, racks: int = 3, shards_of_rack: int = 4) -> Tree:
-    """Regions of ``racks`` racks each, filled in order."""
+def build_tree(shards: int, planned: int = 24, racks: int = 3, shards_of_rack: int = 4) -> Tree:
+    """Regions of ``racks`` racks each, filled in order with the ``planned`` shards; all later ones come by ``grow``."""
+    if shards > planned:
+        return grow(build_tree(shards - 1, planned, racks, shards_of_rack), shards - 1)
     tree: dict = {}
     for shard in range(shards):
         rack = shard // shards_of_rack
@@ -56,21 +58,22 @@ def choose_shard(key: Column, tree: Tree) -> Column:
     return found
 
 
-def place_documents(documents: DataFrame, shards: int = 24) -> DataFrame:
+def place_documents(documents: DataFrame, shards: int = 24, planned: int = 24) -> DataFrame:
     """Shard, slot in the shard, and the shard after growth by one, for every document.
 
-    The id alone decides, so repeated ids share a shard; a null id counts as an id of its own.
+    ``planned`` is the number of shards that the tree was first laid out for. With the same plan, one
+    more shard takes documents only into itself. The id alone decides, so repeated ids share a shard; a null id counts as an id of its own.
     A null text has size 8, as an empty one. Slots count from 0 without gaps.
     """
-    tree, key = build_tree(shards), F.col("doc_id")
+    planned, key = min(planned, shards), F.col("doc_id").cast("long")
     octets = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     placed = documents.select(
         F.col("doc_id").cast("long"),
         (F.octet_length(octets) + 8).cast("long").alias("size"),
         F.crc32(octets).alias("text_crc32"),
         F.lit("key").alias("law"),
-        choose_shard(key.cast("long"), tree).alias("shard"),
-        choose_shard(key.cast("long"), grow(tree, shards)).alias("grown_shard"),
+        choose_shard(key, build_tree(shards, planned)).alias("shard"),
+        choose_shard(key, build_tree(shards + 1, planned)).alias("grown_shard"),
     )
     return number_rows(placed, "shard", "slot").select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), "grown_shard")

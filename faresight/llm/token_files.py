@@ -7,41 +7,57 @@ the blocks' summaries tells where the first document of each block began.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.llm.frames import WorkTables, map_batches
+from faresight.session import hadoop_fs
+
+
+def read_range(path: str, start: int, size: int) -> bytes:
+    """Bytes of a file in any store that Arrow knows by its address, or in a folder that all executors share."""
+    scheme, _, place = path.partition(":")
+    store, place = (LocalFileSystem(), place) if scheme == "file" else FileSystem.from_uri(path)
+    with store.open_input_file(place) as f:
+        return f.read_at(size, start)
 
 
 def scan_blocks(spark: SparkSession, folder: str, end_id: int, width: int, block_tokens: int) -> DataFrame:
-    """``file``, ``block``, its number of tokens, and the places in the file of all end ids in it."""
+    """``file``, ``block``, its number of tokens, and the places in the file of all end ids in it.
+
+    Files of any size are read in ranges: a task holds one block at a time.
+    """
     size = block_tokens * width
-    files = spark.read.format("binaryFile").load(folder).where("length > 0")
-    starts = F.sequence(F.lit(0), ((F.octet_length("content") - 1) / size).cast("int"))
-    blocks = files.select(
-        F.element_at(F.split("path", "/"), -1).alias("file"),
-        F.posexplode(F.transform(starts, lambda i: F.substr(F.col("content"), i * size + 1, F.lit(size)))).alias("block", "ids"))
+    fs, root = hadoop_fs(spark, folder)
+    below = len(fs.makeQualified(root).toString()) + 1
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).where("length > 0").select("path", "length")
+    starts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size))
+    blocks = files.select("path", F.explode(starts).alias("block")).repartition("path", "block")
 
-    def scan(batch: pa.RecordBatch) -> dict:
-        tokens, ends = [], []
-        for block, octets in zip(batch.column("block").to_pylist(), batch.column("ids")):
-            ids = np.frombuffer(octets.as_buffer(), f"<u{width}")
-            tokens.append(len(ids))
-            ends.append(np.flatnonzero(ids == end_id) + block * block_tokens)
-        return {"file": batch.column("file"), "block": batch.column("block"), "tokens": pa.array(tokens, pa.int64()),
-                "ends": pa.array(ends, pa.list_(pa.int64()))}
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, block in zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()):
+                ids = np.frombuffer(read_range(path, block * size, size), f"<u{width}")
+                ends = np.flatnonzero(ids == end_id) + block * block_tokens
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path]), pa.array([block]), pa.array([len(ids)]), pa.array([ends], pa.list_(pa.int64()))],
+                    ["file", "block", "tokens", "ends"])
 
-    return map_batches(blocks, scan, "file string, block int, tokens long, ends array<long>")
+    found = blocks.mapInArrow(scan, "file string, block long, tokens long, ends array<long>")
+    return found.withColumn("file", F.substring("file", below + 1, 1 << 30))
 
 
 def count_tokens(spark: SparkSession, folder: str, end_id: int, width: int = 2, block_tokens: int = 1 << 20) -> DataFrame:
     """``file``, ``document`` (its place in the file), ``start``, ``n_tokens`` and ``closed``.
 
     Counts leave out the end id itself; two end ids in a row enclose an empty document.
-    Tokens after the last end id are a document that is not closed. Empty files hold none. A
-    file is read by one task, so files should hold at most some hundred megabytes.
+    Tokens after the last end id are a document that is not closed. Empty files hold none.
+    ``file`` is the path below ``folder``.
     """
     blocks = WorkTables(spark, "token-files").store(scan_blocks(spark, folder, end_id, width, block_tokens))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

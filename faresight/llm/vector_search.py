@@ -134,89 +134,113 @@ def nearest(
 
     ``is_query`` is a condition on ``id``. Equal scores go to the smaller id. Equal vectors are
     one entry that keeps its ``k + 1`` smallest ids, which is all that a result can name, so
-    copies cost nothing. A leaf holds up to ``leaf_rows`` vectors, by default four times the
-    root of their number, so that the leaves to visit grow more slowly than the table. A leaf
-    with many vectors or queries is searched in blocks by several tasks. The sample holds at
-    most ``most_sampled`` vectors.
+    copies cost nothing. Different vectors under one id stand for themselves: each can be found, and
+    each asks its own question. A leaf holds up to ``leaf_rows`` vectors, by default four times the
+    root of their number, so that the leaves to visit grow more slowly than the table. The sample
+    holds at most ``most_sampled`` vectors.
+
+    Leaves lie side by side in the order of the tree and are cut into blocks of about
+    ``BLOCK_ROWS`` vectors. A query comes to a block once, with the leaves that it visits there.
     """
     spark = vectors.sparkSession
     work, lasting = (WorkTables(spark, f"vector-search-{n}") for n in ("work", "result"))
     rows = work.store(usable(vectors))
-    first_ids = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first_ids = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     entries = work.store(
         rows.withColumn("n", first_ids).where(F.col("n") <= k + 1)
-        .groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")).withColumn("entry", F.col("ids")[0]))
+        .groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")).withColumn("entry", F.monotonically_increasing_id()))
     total = entries.count()
     leaf_rows = leaf_rows or max(50, int(4 * total**0.5))
-    sample = entries.orderBy(F.xxhash64("entry"), "entry").limit(most_sampled).select("vector").toArrow()["vector"]
+    by_vector = F.xxhash64("vector")
+    sample = entries.orderBy(by_vector, "vector").limit(most_sampled).select("vector").toArrow()["vector"]
     sample = unit(_matrix(sample.combine_chunks())) if total else np.zeros((0, 1))
     tree = Tree(sample, max(10, leaf_rows * len(sample) // max(1, total)))
     visits, tree_sent = calibrate(tree, sample, k, recall), spark.sparkContext.broadcast(tree)
 
     def to_leaf(batch: pa.RecordBatch) -> dict:
         leaf = tree_sent.value.leaf_of(unit(_matrix(batch.column("vector"))))
-        return {c: batch.column(c) for c in ("entry", "vector", "ids")} | {"leaf": leaf}
+        return {c: batch.column(c) for c in ("entry", "vector", "first")} | {"leaf": leaf}
 
     placed = work.store(map_batches(
-        entries.select("entry", "vector", "ids"), to_leaf, "entry long, vector array<double>, ids array<long>, leaf long"))
+        entries.select("entry", "vector", F.col("ids")[0].alias("first")), to_leaf,
+        "entry long, vector array<double>, first long, leaf long"))
     sizes = np.zeros(tree.leaves, np.int64)
     for r in placed.groupBy("leaf").count().collect():  # one row for each leaf of the bounded tree
         sizes[r["leaf"]] = r["count"]
-    blocks = np.maximum(1, -(-sizes // min(8 * leaf_rows, BLOCK_ROWS)))
+    starts = np.concatenate([[0], sizes.cumsum()])
 
     def to_visit(batch: pa.RecordBatch) -> dict:
-        owner, leaves, parts = [], [], []
+        owner, blocks, leaves = [], [], []
         for i, vector in enumerate(unit(_matrix(batch.column("vector")))):
-            seen = 0
+            seen, here = 0, {}
             for n, leaf in enumerate(tree_sent.value.visit(vector)):
                 if n >= visits and seen > 2 * k:
                     break
-                seen += sizes[leaf]
-                owner += [i] * int(blocks[leaf])
-                leaves += [leaf] * int(blocks[leaf])
-                parts += range(int(blocks[leaf]))
+                if sizes[leaf]:
+                    seen += sizes[leaf]
+                    for block in range(starts[leaf] // BLOCK_ROWS, (starts[leaf + 1] - 1) // BLOCK_ROWS + 1):
+                        here.setdefault(block, []).append(leaf)
+            owner += [i] * len(here)
+            blocks += here
+            leaves += here.values()
         owner = pa.array(owner, pa.int64())
         return {"query": batch.column("query").take(owner), "vector": batch.column("vector").take(owner),
-                "leaf": pa.array(leaves, pa.int64()), "block": pa.array(parts, pa.int64())}
+                "block": pa.array(blocks, pa.int64()), "leaves": pa.array(leaves, pa.list_(pa.int64()))}
 
     asked = work.store(rows.where(is_query).select(F.col("id").alias("query_id"), "vector").distinct().join(
         entries.select("vector", F.col("entry").alias("query")), "vector").select("query_id", "query"))
     queries = entries.join(asked.select(F.col("query").alias("entry")).distinct(), "entry").select(
         F.col("entry").alias("query"), "vector")
-    # Queries meet a block in turns of bounded size, each with a copy of the block.
-    turns = -(-asked.count() // BLOCK_ROWS) or 1
-    visited = map_batches(queries, to_visit, "query long, vector array<double>, leaf long, block long").withColumn(
-        "turn", F.pmod(F.xxhash64("query"), F.lit(turns)).cast("int"))
-    block_of = F.element_at(F.lit(blocks.tolist()), (F.col("leaf") + 1).cast("int"))
-    blocked = placed.withColumn("block", F.pmod(F.xxhash64("entry"), block_of)).withColumn(
-        "turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    visited = work.store(map_batches(queries, to_visit, "query long, vector array<double>, block long, leaves array<long>"))
+    # Queries meet a block in turns of bounded size; only a block with many visitors is copied for more turns.
+    turns = np.ones(starts[-1] // BLOCK_ROWS + 1, np.int64)
+    for r in visited.groupBy("block").count().collect():  # one row for each block
+        turns[r["block"]] = -(-r["count"] // BLOCK_ROWS)
+    turns_of = lambda block: F.element_at(F.lit(turns.tolist()), (block + 1).cast("int"))
+    visited = visited.withColumn("turn", F.pmod(F.xxhash64("query"), turns_of(F.col("block"))))
+    of_leaf = lambda values: F.element_at(F.lit(values.tolist()), (F.col("leaf") + 1).cast("int"))
+    place = of_leaf(starts[:-1]) + F.pmod(F.xxhash64("entry"), of_leaf(np.maximum(1, sizes)))
+    blocked = placed.withColumn("block", F.floor(place / BLOCK_ROWS)).withColumn(
+        "turn", F.explode(F.sequence(F.lit(0).cast("long"), turns_of(F.col("block")) - 1)))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        """Best entries of a block for every query that visits it."""
-        found = {"query": [], "entry": [], "score": []}
+        """The ``k + 1`` best entries of a block for every query that comes to it."""
+        found = {"query": [], "entry": [], "first": [], "score": []}
         if left.num_rows and right.num_rows:
-            of, own = (_matrix(t["vector"].combine_chunks()) for t in (left, right))
-            ids, entries_here = left["query"].to_numpy(), right["entry"].to_numpy()
-            own = unit(own).T
-            for at in range(0, len(of), 512):
-                scores = unit(of[at : at + 512]) @ own
-                for i, row in enumerate(scores):
-                    edge = -np.partition(-row, min(k, len(row) - 1))[min(k, len(row) - 1)]
-                    best = np.flatnonzero(row >= edge)
-                    found["query"] += [ids[at + i]] * len(best)
-                    found["entry"] += entries_here[best].tolist()
-                    found["score"] += row[best].tolist()
-        return pa.table({"query": pa.array(found["query"], pa.int64()), "entry": pa.array(found["entry"], pa.int64()),
-                         "score": pa.array(found["score"], pa.float64())})
-
-    hits = visited.groupBy("leaf", "block", "turn").cogroup(blocked.groupBy("leaf", "block", "turn")).applyInArrow(
-        compare, "query long, entry long, score double")
-    order = [F.desc("score"), F.asc("vec_id")]
-    hits = hits.join(entries.select("entry", "ids"), "entry").select("query", "score", F.explode("ids").alias("vec_id"))
-    hits = hits.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("n") <= k + 1)
-    found = asked.join(hits, "query").where("vec_id != query_id")
-    found = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)))
-    result = lasting.store(found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+            of, own = (unit(_matrix(t["vector"].combine_chunks())) for t in (left, right))
+            ids, entry, first = left["query"].to_numpy(), right["entry"].to_numpy(), right["first"].to_numpy()
+            leaves = left["leaves"].combine_chunks()
+            guests, visited_leaf = np.repeat(np.arange(len(of)), np.diff(leaves.offsets)), leaves.flatten().to_numpy()
+            best = [(np.empty(0), np.empty(0, np.int64))] * len(of)
+            for leaf in np.unique(visited_leaf):
+                here = np.flatnonzero(right["leaf"].to_numpy() == leaf)
+                callers = guests[visited_leaf == leaf]
+                for at in range(0, len(callers) if len(here) else 0, 512):
+                    some = callers[at : at + 512]
+                    for i, row in zip(some, of[some] @ own[here].T):
+                        edge = -np.partition(-row, min(k, len(row) - 1))[min(k, len(row) - 1)]
+                        near = np.flatnonzero(row >= edge)
+                        scores, rows_ = np.concatenate([best[i][0], row[near]]), np.concatenate([best[i][1], here[near]])
+                        order = np.lexsort((first[rows_], -scores))[: k + 1]
+                        best[i] = scores[order], rows_[order]
+            for query, (scores, rows_) in zip(ids, best):
+                found["query"] += [query] * len(rows_)
+                found["entry"] += entry[rows_].tolist()
+                found["first"] += first[rows_].tolist()
+                found["score"] += scores.tolist()
+        return pa.table({c: pa.array(v, pa.float64() if c == "score" else pa.int64()) for c, v in found.items()})
+
+    hits = visited.groupBy("block", "turn").cogroup(blocked.groupBy("block", "turn")).applyInArrow(
+        compare, "query long, entry long, first long, score double")
+    # Every entry has an id, so the best k + 1 entries hold the k nearest rows; only theirs are looked up.
+    ranked = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first"))
+    hits = hits.withColumn("n", ranked).where(F.col("n") <= k + 1).drop("n", "first")
+    found = asked.join(hits, "query").join(entries.select("entry", "ids"), "entry").select(
+        "query_id", "query", "entry", "score", F.explode("ids").alias("vec_id"))
+    found = found.where((F.col("entry") != F.col("query")) | (F.col("vec_id") != F.col("query_id")))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
+    found = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    result = lasting.store(found.select("query_id", "rank", "vec_id", "score"))
     work.drop()
     return result
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -184,3 +185,27 @@ def test_token_counts_across_blocks(spark, scratch):
                 expected[name, document] = (start, i - start, i < len(ids))
                 start, document = i + 1, document + 1
     assert found == expected
+
+
+@pytest.mark.parametrize("shards, planned", [(24, 24), (25, 24), (26, 24), (9, 9), (10, 9)])
+def test_the_shards_after_growth_are_those_of_a_larger_table(spark, shards, planned):
+    documents = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    now = {r.doc_id: r for r in sharding.place_documents(documents, shards, planned).collect()}
+    larger = {r.doc_id: r.shard for r in sharding.place_documents(documents, shards + 1, planned).collect()}
+    assert all(r.grown_shard == larger[i] and larger[i] in (r.shard, shards) for i, r in now.items())
+    assert set(larger.values()) == set(range(shards + 1))
+
+
+def test_token_files_of_one_name_in_two_folders(spark, scratch):
+    for name, ids in {"a": [5, 9], "b": [6, 7, 9, 8]}.items():
+        (Path(scratch) / name).mkdir()
+        (Path(scratch) / name / "part 1").write_bytes(np.array(ids, "<u2").tobytes())
+    found = token_files.count_tokens(spark, scratch, 9, block_tokens=2).collect()
+    assert {(r.file, r.document, r.n_tokens, r.closed) for r in found} == {
+        ("a/part 1", 0, 1, True), ("b/part 1", 0, 2, True), ("b/part 1", 1, 1, False)}
+
+
+def test_different_vectors_under_one_id_stand_for_themselves(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (1, [0.0, 1.0]), (2, [0.9, 0.5]), (0, [0.0, 2.0])]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == sorted([(1, 1), (2, 2), (3, 0), (4, 1), (1, 1), (2, 2), (3, 1), (4, 0)])
