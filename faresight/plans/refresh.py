@@ -15,7 +15,7 @@ from faresight.plans import windowed as wd
 from faresight.quality import checks as qc
 from faresight.session import job_dir, materialize, path_exists, shared_dir
 from faresight.sinks.materialized import input_fingerprint
-from faresight.sinks.tables import high_water_filter, publish_view, replace_table, upsert
+from faresight.sinks.tables import finish_swaps, high_water_filter, publish_view, replace_table, upsert
 from faresight.sources.tables import read_table, table_path
 
 # Stored model names below a refresh's folder.
@@ -198,6 +198,7 @@ def incremental_fact(
     """
     spark = batch_fact.sparkSession
     rows = batch_fact.where(F.col("pickup_datetime").isNotNull()).withColumn("pickup_date", F.to_date("pickup_datetime"))
+    finish_swaps(spark, target)
     exists = path_exists(spark, target) and path_exists(spark, f"{target}/_incremental_state")
     if full_refresh or not exists:
         data = rows.repartitionByRange("pickup_date", "trip_id").sortWithinPartitions("pickup_date", "trip_id")

@@ -1,17 +1,18 @@
 """Stored Parquet tables and their maintenance.
 
 Plain Parquet has no transaction log, so updates work partition by
-partition: the affected partitions are recomputed into a staging folder and
-then swapped in with a dynamic partition overwrite, which leaves every other
-partition untouched. A partition that ends up with no rows is overwritten
-with an empty file. Writers here assume a single writer per table; a crash
-between staging and the swap leaves the old partitions in place, and
-rerunning the same step gives the same table.
+partition. The affected partitions are first computed into a complete copy
+beside the table, in ``{path}-swaps``, and named in a small log there. Only
+then does a dynamic partition overwrite put them into place, which leaves every
+other partition untouched. A run may stop at any moment: before the log entry
+the table is as it was, and after it the next reader or writer finishes the
+swap from the copy. Tables are meant for one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from faresight.functions.expressions import ntz_literal
 from faresight.session import hadoop_fs, path_exists, remove_own_path
-from faresight.sources.files import common_type
+from faresight.sources.files import common_type, exact_cast
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -31,7 +32,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the table has any file or partition; one stored without rows may have none."""
+    """Whether the table has any file or partition; one stored without rows may have none.
+
+    A swap that a stopped run left behind is finished first.
+    """
+    finish_swaps(spark, path)
     if not path_exists(spark, path):
         return False
     fs, folder = hadoop_fs(spark, path)
@@ -57,10 +62,9 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def align_to(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Select ``df`` in a target's column order and types; absent columns are NULL."""
-    have = {c.lower() for c in df.columns}
-    return df.select(
-        *[(F.col(n) if n.lower() in have else F.lit(None)).cast(t).alias(n) for n, t in columns]
-    )
+    came = {n.lower(): t for n, t in df.dtypes}
+    return df.select(*[
+        (exact_cast(F.col(n), came[n.lower()], t) if n.lower() in came else F.lit(None).cast(t)).alias(n) for n, t in columns])
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +82,7 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         came = {n.lower(): t for n, t in df.dtypes}
         kept = [(n, t if n in partition_by else common_type([t, came.get(n.lower(), t)])) for n, t in stored.dtypes]
         if kept != stored.dtypes:
-            _rewrite(align_to(stored, kept), path, partition_by)
+            swap_in(align_to(stored, kept), path, partition_by, whole=True)
         have = {n.lower() for n, _ in kept}
         batch = align_to(df, kept + [(n, t) for n, t in df.dtypes if n.lower() not in have])
     writer = batch.write.mode("append")
@@ -88,16 +92,69 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_stored(spark, path, batch.schema)
 
 
-def _rewrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace a table by rows computed from itself, through a copy beside it."""
-    copy = f"{path.rstrip('/')}-copy-{uuid.uuid4().hex[:12]}"
-    replace_table(replace_table(df, copy, partition_by), path, partition_by)
-    remove_own_path(df.sparkSession, copy)
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that exists as a whole or not at all."""
+    fs, target = hadoop_fs(spark, path)
+    draft = hadoop_fs(spark, f"{path}.draft")[1]
+    out = fs.create(draft, True)
+    out.write(text.encode())
+    out.close()
+    fs.rename(draft, target)
+
 
+def _read_note(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.option("wholetext", True).text(path).first()[0])
 
-def _staging_path(path: str) -> str:
-    # Folders starting with "_" are skipped by partition discovery.
-    return f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+
+def swap_in(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), whole: bool = False, emptied: Callable[[DataFrame], list[str]] | None = None
+) -> None:
+    """Put ``rows`` in place of the partitions that they belong to, or with ``whole`` of the entire table.
+
+    They may be computed from the table itself. ``emptied`` names, from the stored copy, the folders of
+    partitions that end up without rows.
+    """
+    spark = rows.sparkSession
+    swap = f"{path.rstrip('/')}-swaps/{uuid.uuid4().hex[:12]}"
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.parquet(f"{swap}/copy")
+    # Read back with partition columns last, as they are not in the files.
+    layout = sorted(rows.schema.fields, key=lambda f: f.name in partition_by)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in layout])
+    note = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "whole": whole, "emptied": []}
+    if emptied:
+        note["emptied"] = emptied(spark.read.schema(schema).parquet(f"{swap}/copy"))
+    _write_note(spark, f"{swap}/ready", json.dumps(note))
+    _put_in_place(spark, path, swap)
+    remove_own_path(spark, swap)
+
+
+def _put_in_place(spark: SparkSession, path: str, swap: str) -> None:
+    """Overwrite the table's partitions from a complete copy; doing so again changes nothing."""
+    note = _read_note(spark, f"{swap}/ready")
+    schema = T.StructType.fromJson(note["schema"])
+    writer = spark.read.schema(schema).parquet(f"{swap}/copy").write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "static" if note["whole"] else "dynamic")
+    (writer.partitionBy(*note["partition_by"]) if note["partition_by"] else writer).parquet(path)
+    in_files = T.StructType([f for f in schema.fields if f.name not in note["partition_by"]])
+    for folder in note["emptied"]:
+        spark.createDataFrame([], in_files).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Finish what a stopped run had begun to put into place.
+
+    Its copy stays, marked as done, since only the run that wrote a folder removes it.
+    """
+    log = f"{path.rstrip('/')}-swaps"
+    if not path_exists(spark, log):
+        return
+    fs, folder = hadoop_fs(spark, log)
+    for swap in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
+        swap = f"{log}/{swap.getPath().getName()}"
+        if path_exists(spark, f"{swap}/ready") and not path_exists(spark, f"{swap}/done"):
+            _put_in_place(spark, path, swap)
+            _write_note(spark, f"{swap}/done", "{}")
 
 
 def replace_partitions(
@@ -109,34 +166,18 @@ def replace_partitions(
     sort_within: Sequence[str] = (),
 ) -> None:
     """Replace the ``affected`` partitions of ``path`` by ``combined``."""
-    staging = _staging_path(path)
     # Range partitioning on (partition value, a finer column) spreads a date
     # that holds many rows over several tasks and files.
     finer = list(sort_within) or [c for c in combined.columns if c != partition_col][:1]
     data = combined.repartitionByRange(partition_col, *finer).sortWithinPartitions(partition_col, *finer)
-    data.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    layout = [f for f in combined.schema.fields if f.name != partition_col] + [
-        f for f in combined.schema.fields if f.name == partition_col
-    ]
-    staged = spark.read.schema(T.StructType(layout)).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    present = {
-        r[0] for r in staged.select(F.col(partition_col).cast("string")).distinct().collect()
-    }
-    empty_schema = staged.drop(partition_col).schema
-    for value in affected:
-        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-        if text in present or (value is None and None in present):
-            continue
-        part_dir = _partition_dir(path, partition_col, value)
-        if path_exists(spark, part_dir):
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(part_dir)
-    remove_own_path(spark, staging)
+
+    def emptied(copy: DataFrame) -> list[str]:
+        present = {r[0] for r in copy.select(F.col(partition_col).cast("string")).distinct().collect()}
+        gone = [v for v in affected if (None if v is None else str(v)) not in present]
+        folders = [_partition_dir(path, partition_col, v) for v in gone]
+        return [f.rsplit("/", 1)[1] for f in folders if path_exists(spark, f)]
+
+    swap_in(data, path, [partition_col], emptied=emptied)
 
 
 def _partition_dir(path: str, partition_col: str, value) -> str:
