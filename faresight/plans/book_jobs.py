@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.session import job_dir
+from faresight.session import job_dir, materialize
 from faresight.sinks.tables import replace_table
 from faresight.sources import books as bk
 from faresight.sources.tables import read_table
@@ -44,6 +47,30 @@ def book_catalog_load(spark: SparkSession, base: str, root: str | None = None) -
     return replace_table(catalog, f"{root}/book_catalog")
 
 
+def sync_books(keys: DataFrame, ask: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """Ask an endpoint for every key until each has a final answer, then replace the stored catalog.
+
+    ``ask`` takes ``bibkey`` and ``attempt`` (from 1) and returns ``bibkey``, ``http_status`` and ``body``, at most one row
+    for a key. A 404 and a 200 with a complete JSON object are final; after anything else the key is asked again
+    in the next round, together with all others that still wait. A key without a row gets no more answers.
+
+    Below ``root``, the catalog has one row per key with its ``status`` (found, missing or failed) and number
+    of answers; the authors of found books and the failed keys have tables of their own.
+    """
+    waiting, settled, attempt = keys.select("bibkey").distinct(), [], 0
+    while attempt == 0 or not waiting.isEmpty():
+        attempt += 1
+        answers = ask(waiting.withColumn("attempt", F.lit(attempt))).select("bibkey", "http_status", "body", F.lit(True).alias("came"))
+        judged = materialize(bk.judge_answers(waiting.join(answers, "bibkey", "left"), attempt))
+        settled.append(judged.where("status IS NOT NULL"))
+        waiting = judged.where("status IS NULL").select("bibkey")
+    books = materialize(reduce(DataFrame.unionByName, settled))
+    authors = books.select("bibkey", F.posexplode("authors").alias("position", "a"))
+    replace_table(authors.select("bibkey", "position", "a.name", "a.url"), f"{root}/book_catalog__authors")
+    replace_table(books.where("status = 'failed'").select("bibkey", "attempts"), f"{root}/book_catalog__failed")
+    return replace_table(books.drop("authors"), f"{root}/book_catalog")
+
+
 def requested_keys(spark: SparkSession, base: str) -> DataFrame:
     """Distinct normalised book keys named in the stored requests."""
     req = read_table(spark, base, "book_responses")

@@ -186,6 +186,11 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
 TRIP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
 
 
+def kept_trips(trips: DataFrame) -> DataFrame:
+    """One row per trip key: the one with the earliest drop-off."""
+    return keep_first(trips, TRIP_KEY, [("dropoff_datetime", "asc")])
+
+
 def clean_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Add ``trip_id`` and the payment label, then keep one row per trip key.
 
@@ -194,8 +199,7 @@ def clean_trips(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     remaining columns in schema order, NULLs last. Then a NULL payment code
     becomes 0; an unknown code keeps its value and is labelled ``Unknown``.
     """
-    deduped = keep_first(trips, TRIP_KEY, [("dropoff_datetime", "asc")])
-    deduped = deduped.withColumn("payment_type", fill_default("payment_type", 0))
+    deduped = kept_trips(trips).withColumn("payment_type", fill_default("payment_type", 0))
     labelled = left_lookup(
         deduped,
         payment_types,

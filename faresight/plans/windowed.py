@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faresight.functions.expressions import audit_timestamp, calendar_date, duration_seconds, ntz_literal, safe_int
 from faresight.operators.dedup import keep_first
@@ -125,6 +126,11 @@ def stage_window(
     return stored.where(in_window("pickup_datetime", start, end)).select(*STAGING_COLUMNS)
 
 
+REPORT_SCHEMA = (
+    T.StructType().add("trip_date", "date").add("taxi_type", "string").add("payment_type", "string")
+    .add("trip_count", "long").add("total_fare", "double").add("avg_fare", "double"))
+
+
 def report_window(staged_window: DataFrame, table: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Replace the window's dates of the stored report; return those report rows.
 
@@ -139,9 +145,7 @@ def report_window(staged_window: DataFrame, table: str, start: dt.datetime, end:
     qc.raise_on_failures(
         qc.run_checks([qc.Check("trips_report", "non_negative", "trip_count", qc.sign(rewritten, "trip_count"))])
     )
-    return stored.where(F.col("trip_date").isin(dates)).select(
-        "trip_date", "taxi_type", "payment_type", "trip_count", "total_fare", "avg_fare"
-    )
+    return stored.where(F.col("trip_date").isin(dates)).select(*REPORT_SCHEMA.fieldNames())
 
 
 # ------------------------------------------------------------ strict staging

@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,8 +185,16 @@ def _partition_dir(path: str, partition_col: str, value) -> str:
     return f"{path.rstrip('/')}/{partition_col}={text}"
 
 
-def _any_partition_exists(spark: SparkSession, path: str, partition_col: str, values: Iterable) -> bool:
-    return any(path_exists(spark, _partition_dir(path, partition_col, v)) for v in values)
+def _read_partitions(spark: SparkSession, path: str, partition_col: str, values: Iterable, kind: T.DataType) -> DataFrame | None:
+    """The table's rows with these partition values, or ``None`` if it has no such partition.
+
+    Only their folders are listed and only their files' schemas merged, however many partitions the table has.
+    """
+    folders = [f for v in values if path_exists(spark, f := _partition_dir(path, partition_col, v))]
+    if not folders:
+        return None
+    found = spark.read.option("mergeSchema", True).option("basePath", path).parquet(*folders)
+    return found.withColumn(partition_col, F.col(partition_col).cast(kind))
 
 
 def _write_new_partitions(rows: DataFrame, path: str, partition_col: str, sort_within: Sequence[str] = ()) -> None:
@@ -247,11 +255,11 @@ def rewrite_window(
         _write_new_partitions(batch, path, partition_col, [ts_col])
         return read_stored(spark, path, batch.schema)
     dates = window_dates(start, end)
-    old = spark.read.parquet(path)
-    if not _any_partition_exists(spark, path, partition_col, dates):
-        _write_new_partitions(_as_stored(batch, old), path, partition_col, [ts_col])
+    old = _read_partitions(spark, path, partition_col, dates, T.DateType())
+    if old is None:
+        _write_new_partitions(_as_stored(batch, spark.read.parquet(path)), path, partition_col, [ts_col])
         return spark.read.parquet(path)
-    kept = old.where(F.col(partition_col).isin(dates)).where(~in_window | F.col(ts_col).isNull())
+    kept = old.where(~in_window | F.col(ts_col).isNull())
     combined = kept.unionByName(_as_stored(batch, old))
     replace_partitions(spark, path, combined, partition_col, dates, [ts_col])
     return spark.read.parquet(path)
@@ -273,9 +281,9 @@ def rewrite_dates(
     if not table_exists(spark, path):
         _write_new_partitions(new_rows, path, date_col)
         return read_stored(spark, path, new_rows.schema)
-    old = spark.read.parquet(path)
-    if not _any_partition_exists(spark, path, date_col, dates):
-        _write_new_partitions(_as_stored(new_rows, old), path, date_col)
+    old = _read_partitions(spark, path, date_col, dates, T.DateType())
+    if old is None:
+        _write_new_partitions(_as_stored(new_rows, spark.read.parquet(path)), path, date_col)
         return spark.read.parquet(path)
     replace_partitions(spark, path, _as_stored(new_rows, old), date_col, dates)
     return spark.read.parquet(path)
@@ -302,20 +310,21 @@ def upsert(
     affected = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not affected:
         return spark.read.option("mergeSchema", "true").parquet(path)
-    if not _any_partition_exists(spark, path, partition_col, affected):
+    old = _read_partitions(spark, path, partition_col, affected, batch.schema[partition_col].dataType)
+    if old is None:
         _write_new_partitions(batch, path, partition_col, sort_within or list(keys)[:1])
         return spark.read.option("mergeSchema", "true").parquet(path)
-    old = spark.read.option("mergeSchema", "true").parquet(path)
-    kept = _anti_null_safe(old.where(_one_of(partition_col, affected)), batch.select(*keys), keys)
+    kept = _anti_null_safe(old, batch.select(*keys), keys)
     combined = kept.unionByName(batch, allowMissingColumns=True)
     replace_partitions(spark, path, combined, partition_col, affected, sort_within)
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def _one_of(col: str, values: Iterable) -> Column:
+def one_of(col: str | Column, values: Iterable) -> Column:
     """Whether a column holds one of the values, of which one may be ``None``; never NULL."""
-    found = F.col(col).isNotNull() & F.col(col).isin([v for v in values if v is not None])
-    return found | F.col(col).isNull() if None in values else found
+    col = F.col(col) if isinstance(col, str) else col
+    found = col.isNotNull() & col.isin([v for v in values if v is not None])
+    return found | col.isNull() if None in values else found
 
 
 def fold_partitions(
@@ -342,10 +351,10 @@ def fold_partitions(
             if touched:
                 _write_new_partitions(combine(batch).withColumn("batch_id", stamp), path, partition_col, sort_within)
             return touched
-        stored = spark.read.parquet(path).where(_one_of(partition_col, touched))
+        stored = spark.read.parquet(path).where(one_of(partition_col, touched))
         done = {r[0] for r in stored.where(F.col("batch_id") == stamp).select(partition_col).distinct().collect()}
         if pending := [v for v in touched if v not in done]:
-            rows = batch.unionByName(stored.drop("batch_id")).where(_one_of(partition_col, pending))
+            rows = batch.unionByName(stored.drop("batch_id")).where(one_of(partition_col, pending))
             replace_partitions(spark, path, combine(rows).withColumn("batch_id", stamp), partition_col, pending, sort_within)
         return touched
     finally:
@@ -376,3 +385,20 @@ def high_water_filter(batch: DataFrame, target: DataFrame | None, col: str, look
     if look_back is not None:
         mark = mark - look_back
     return batch.where(F.col(col) > ntz_literal(mark))
+
+
+def keep_latest_load(spark: SparkSession, path: str, loaded_at: str) -> DataFrame:
+    """Shrink an append-only table: of rows that several loads delivered alike, those of the latest load stay.
+
+    Rows are alike if all columns but ``loaded_at`` are equal, with NULL equal to NULL, NaN to NaN and
+    negative zero to zero. Repeats within the latest load stay. A stopped run loses no rows, and
+    running again changes nothing.
+    """
+    if not table_exists(spark, path):
+        raise ValueError(f"no table is stored at {path}")
+    stored = spark.read.option("mergeSchema", True).parquet(path)
+    alike = Window.partitionBy(*(c for c in stored.columns if c != loaded_at)).orderBy(F.desc_nulls_last(loaded_at))
+    # A rank limit lets each task drop older repeats before the shuffle.
+    latest = stored.withColumn("__rank", F.rank().over(alike)).where("__rank = 1").drop("__rank")
+    swap_in(latest, path, whole=True)
+    return spark.read.parquet(path)

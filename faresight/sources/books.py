@@ -137,6 +137,28 @@ def book_catalog(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return catalog, authors, publishers
 
 
+def judge_answers(answers: DataFrame, attempt: int) -> DataFrame:
+    """What the ``attempt``-th answers say about their keys; ``status`` is NULL where a key must be asked again.
+
+    ``came`` is NULL for a key without an answer. If a body repeats the key, its last record counts.
+    """
+    status = F.col("http_status")
+    whole = (status == 200) & F.json_object_keys("body").isNotNull()
+    same_key = lambda entry: F.upper(F.trim(entry["key"])) == F.upper("bibkey")
+    records = F.filter(F.map_entries(F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE"})), same_key)
+    judged = answers.withColumn("book", F.when(whole, F.try_element_at(records, F.lit(-1))["value"]))
+    found = F.col("book").isNotNull()
+    return judged.select(
+        "bibkey",
+        F.when(F.col("came").isNull(), "failed").when(found, "found").when(whole | (status == 404), "missing").alias("status"),
+        F.when(F.col("came").isNull(), attempt - 1).otherwise(attempt).cast("int").alias("attempts"),
+        F.col("book.title").alias("title"),
+        F.col("book.number_of_pages").try_cast("bigint").alias("number_of_pages"),
+        F.when(found, F.coalesce(F.array_size("book.authors"), F.lit(0))).alias("author_count"),
+        F.col("book.authors").alias("authors"),
+    )
+
+
 # ------------------------------------------------------------ fetching
 
 FETCH_SCHEMA = T.StructType(
