@@ -30,6 +30,7 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str
                 out = fn(batch)
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in (out[n] for n in names)]
                 yield pa.RecordBatch.from_arrays(arrays, names)
+        pa.default_memory_pool().release_unused()  # the worker lives on, and its next task may need little
 
     return df.mapInArrow(run, schema)
 

@@ -218,8 +218,8 @@ def qualifying(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> dict:
         keep = []
-        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        for x, y in zip(batch.column("x"), batch.column("y")):  # read in place, as copies of a batch are large
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
                 keep.append(False)
                 continue
