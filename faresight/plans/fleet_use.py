@@ -57,6 +57,26 @@ SELECT trip_date, service_type, MAX(n) AS peak_trips, arg_min(m, (-n, m)) AS pea
 """
 
 
+def zone_pair_daily_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per date, service, pickup and drop-off zone, next to the pair's trips over all dates and services.
+
+    The totals are added up from the daily counts, so the trips are shuffled once.
+    """
+    daily = sj.fact(spark, base).groupBy(
+        F.to_date("pickup_datetime").alias("trip_date"), "service_type", "pickup_location_id", "dropoff_location_id").agg(
+        F.count("*").alias("trips"))
+    pair = Window.partitionBy("pickup_location_id", "dropoff_location_id")
+    return daily.withColumn("pair_trips", F.sum("trips").over(pair))
+
+
+ZONE_PAIR_DAILY_FLOWS_SQL = sj.STAR_SCHEMA_CTES_SQL + """
+SELECT CAST(pickup_datetime AS DATE) AS trip_date, service_type, pickup_location_id, dropoff_location_id, COUNT(*) AS trips,
+       (SELECT COUNT(*) FROM fact g WHERE g.pickup_location_id IS NOT DISTINCT FROM f.pickup_location_id
+          AND g.dropoff_location_id IS NOT DISTINCT FROM f.dropoff_location_id) AS pair_trips
+FROM fact f GROUP BY 1, 2, 3, 4
+"""
+
+
 def late_trips_by_run(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Trips that a strict high-water mark skips in each monthly run, and how far back a run must look.
 

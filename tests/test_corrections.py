@@ -18,6 +18,7 @@ from .compare import assert_same, rows_of_spark
 
 def test_daily_peaks_and_late_trips_equal_sql(spark, sf001, duck):
     assert_same(fu.peak_trips_under_way(spark, sf001), duck, fu.PEAK_TRIPS_UNDER_WAY_SQL)
+    assert_same(fu.zone_pair_daily_flows(spark, sf001), duck, fu.ZONE_PAIR_DAILY_FLOWS_SQL)
     assert_same(fu.fact_late_row_recovery(spark, sf001), duck, fu.FACT_LATE_ROW_RECOVERY_SQL)
 
 
