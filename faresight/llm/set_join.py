@@ -289,7 +289,7 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
     other and all stay.
     """
     groups = linked_groups(documents, words, percent)
-    node, of, number = (free_name(documents, n) for n in ("node", "of_node", "copy"))
+    node, of, of_id, number = (free_name(documents, n) for n in ("node", "of_node", "of_node_id", "copy"))
     columns, shingles = documents.columns, Shingles(words)
 
     def add_node(batch: pa.RecordBatch) -> dict:
@@ -299,9 +299,9 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
     keyed = map_batches(documents, add_node, StructType([*documents.schema, StructField(node, LongType())]))
     chosen = groups.where("node IS NOT NULL").groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("kept"))
-    chosen = chosen.select(F.col("kept.doc_id").alias(f"{of}_id"), F.col("kept.node").alias(of))
-    same = (F.col(node) == F.col(of)) & F.col("doc_id").cast("long").eqNullSafe(F.col(f"{of}_id"))
-    first = F.row_number().over(Window.partitionBy(of, f"{of}_id").orderBy(node))
+    chosen = chosen.select(F.col("kept.doc_id").alias(of_id), F.col("kept.node").alias(of))
+    same = (F.col(node) == F.col(of)) & F.col("doc_id").cast("long").eqNullSafe(F.col(of_id))
+    first = F.row_number().over(Window.partitionBy(of, of_id).orderBy(node))
     kept = keyed.where(F.col(node).isNotNull()).join(chosen, same).withColumn(number, first).where(F.col(number) == 1)
     return kept.select(*documents.columns).union(keyed.where(F.col(node).isNull()).select(*documents.columns))
 

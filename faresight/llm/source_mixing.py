@@ -113,15 +113,16 @@ def mix(documents: DataFrame, weights: dict | None = None, block_rows: int = 64)
     sources there are of each size and weight reaches the driver, which plans one entry for each of their blocks.
     """
     spark = documents.sparkSession
-    key, number, kind, member = (free_name(documents, n) for n in ("source_key", "number", "kind", "member"))
+    key, number, kind, member, of_source = (
+        free_name(documents, n) for n in ("source_key", "number", "kind", "member", "of_source"))
     keyed = documents.withColumn(key, F.col("source").cast("string"))
     sources = weighted_sources(keyed, key, weights)
     kinds = [(r["rows"], r["weight"], r["count"]) for r in sources.groupBy("rows", "weight").count().collect()]
     kinds.sort()
     schedule = spark.sparkContext.broadcast(Schedule(*(np.array(kinds).reshape(-1, 3).T), block_rows))
     numbers = spark.createDataFrame([(*x[:2], k) for k, x in enumerate(kinds)], f"rows long, weight double, {kind} long")
-    members = number_rows(sources.join(numbers, ["rows", "weight"]), kind, member).select(F.col("source").alias("of_source"), kind, member)
-    placed = number_rows(keyed, key, number).join(members, F.col(key).eqNullSafe(F.col("of_source")))
+    members = number_rows(sources.join(numbers, ["rows", "weight"]), kind, member).select(F.col("source").alias(of_source), kind, member)
+    placed = number_rows(keyed, key, number).join(members, F.col(key).eqNullSafe(F.col(of_source)))
     columns, names = documents.columns, [free_name(documents, n) for n in ("slot", "release", "deadline", "position")]
 
     def run(batch: pa.RecordBatch) -> dict:

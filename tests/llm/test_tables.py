@@ -209,3 +209,12 @@ def test_different_vectors_under_one_id_stand_for_themselves(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (1, [0.0, 1.0]), (2, [0.9, 0.5]), (0, [0.0, 2.0])]
     found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0).collect()
     assert sorted((r["rank"], r.vec_id) for r in found) == sorted([(1, 1), (2, 2), (3, 0), (4, 1), (1, 1), (2, 2), (3, 1), (4, 0)])
+
+
+def test_columns_named_like_the_work_columns_stay(spark):
+    taken = ("of_source", "of_node_id", "of_node", "source_key", "node", "component", "position")
+    table = spark.createDataFrame([(i, f"text {i} of its own", "web") for i in range(4)], "doc_id long, text string, source string")
+    table = table.withColumns({c: F.lit(c) for c in taken})
+    for found in (set_join.one_of_each_group(table), source_mixing.mix(table)):
+        assert found.columns[: len(table.columns)] == table.columns
+        assert [tuple(r[c] for c in taken) for r in found.select(*taken).collect()] == [taken] * 4
