@@ -83,6 +83,28 @@ def test_toxicity_finds_inflected_words_of_held_out_documents(spark):
     assert found[900].score == found[901].score < 0.7 and found[900].predicted == 0
 
 
+def test_a_word_counts_anywhere_in_a_run_without_spaces():
+    """Made-up runs of letters around an invented insult."""
+    filler = "".join(chr(0x4E00 + i % 50) for i in range(1500))
+    for insult, around in (("\u9fa0\u9fa1\u9fa2", filler), ("grumfo", "ab" * 700)):
+        alone, within = (set(toxicity.word_features(w)) for w in (insult, around + insult + around))
+        assert alone & within - set(toxicity.word_features(around + around))
+
+
+def test_label_model_learns_from_documents_without_labels(spark):
+    """Voter 1 never fires on a labelled toxic document, but always beside voter 0 on the others."""
+    rows = [([0], 1)] * 20 + [([], 0)] * 80 + [([0, 1], None)] * 30 + [([], None)] * 200 + [([1], None)]
+    ballots = spark.createDataFrame(rows, "votes array<int>, toxic int")
+    model = toxicity.fit_label_model(ballots, np.ones(2))
+    assert model.effect[1] > 1
+    both = np.array([[v in votes for v in range(2)] for votes, _ in rows], float)
+    found = [r.belief for r in ballots.select(F.when(F.lit(True), model.belief()).alias("belief")).collect()]
+    labelled = np.array([t is not None for _, t in rows])
+    toxic = np.array([t or 0 for _, t in rows])
+    assert np.allclose(np.array(found)[labelled], model.posteriors(both, toxic)[labelled])
+    assert np.allclose(np.array(found)[~labelled], model.posteriors(both)[~labelled])
+
+
 def test_toxicity_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     found = toxicity.score_documents(documents(spark, ["a b", None]), none).collect()
